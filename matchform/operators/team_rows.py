@@ -133,7 +133,15 @@ def last_n_team_rows(
     if not games:
         rows = team_rows(distinct_matches(results))
         return rows.withColumn("recency", F.lit(None).cast("int"))
-    rows = team_rows(results)
+    return latest_rows(team_rows(results), games, keys)
+
+
+def latest_rows(rows: DataFrame, games: int, keys: tuple[str, ...] = ("Div", "Team")) -> DataFrame:
+    """The latest ``games`` distinct team rows per ``keys`` group, with ``recency``.
+
+    ``rows`` may hold copies of a team row (a repeated delivery, or a row seen
+    again by an incremental merge); they share one rank and are kept once.
+    """
     w = Window.partitionBy(*keys).orderBy(*recency_order())
     ranked = rows.withColumn("recency", F.dense_rank().over(w)).filter(F.col("recency") <= games)
     return ranked.dropDuplicates([*keys, "match_id", "Venue"])

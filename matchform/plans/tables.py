@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from matchform.operators import standings, team_rows
 from matchform.schema import FORM_GAMES, SEASON_GAMES
+from matchform.schema import PERCENTAGES as _PERCENTAGES
+from matchform.schema import RATES as _RATES
+from matchform.schema import RANK_HIGHER_BETTER, RANK_LOWER_BETTER
+from matchform.schema import TOTALS as _TOTALS
 from matchform.sources.tables import read_results
 
 
@@ -96,8 +100,7 @@ def outcome_percentages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def per_game_rates(spark: SparkSession, base: str) -> DataFrame:
-    from matchform.schema import RATES
-    return _form_rated(spark, base).select("Div", "Team", *[n for n, _ in RATES])
+    return _form_rated(spark, base).select("Div", "Team", *[n for n, _ in _RATES])
 
 
 def league_position(spark: SparkSession, base: str) -> DataFrame:
@@ -105,14 +108,120 @@ def league_position(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_higher_better(spark: SparkSession, base: str) -> DataFrame:
-    from matchform.schema import RANK_HIGHER_BETTER
     return _form_rated(spark, base).select("Div", "Team", *[m + "_Rank" for m in RANK_HIGHER_BETTER])
 
 
 def rank_lower_better(spark: SparkSession, base: str) -> DataFrame:
-    from matchform.schema import RANK_LOWER_BETTER
     return _form_rated(spark, base).select("Div", "Team", *[m + "_Rank" for m in RANK_LOWER_BETTER])
 
 
 def rating(spark: SparkSession, base: str) -> DataFrame:
     return _form_rated(spark, base).select("Div", "Team", "Rating")
+
+
+# Reference SQL (DuckDB dialect) stating what the table jobs compute, over the
+# stored tables registered as views under their own names. Tests compare the
+# jobs with it.
+
+TEAM_ROWS_SQL = r"""
+WITH m AS (
+  SELECT * EXCLUDE (_k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY match_id) AS _k FROM results) WHERE _k = 1
+),
+s AS (
+  SELECT match_id, Div, 'Home' AS Venue, HomeTeam AS T, AwayTeam AS O, Date AS DT, Time,
+    FTHG AS Goals, FTAG AS GoalsOpponent, HTHG AS HalfTimeGoals, HTAG AS HalfTimeGoalsOpponent,
+    HS AS Shots, "AS" AS ShotsOpponent, HST AS ShotsOnTarget, AST AS ShotsOnTargetOpponent,
+    HF AS Fouls, AF AS FoulsOpponent, HC AS Corners, AC AS CornersOpponent,
+    HY AS YellowCards, AY AS YellowCardsOpponent, HR AS RedCards, AR AS RedCardsOpponent,
+    CASE WHEN FTR = 'H' THEN 3 WHEN FTR = 'D' THEN 1 ELSE 0 END AS Points, Season
+  FROM m
+  UNION ALL
+  SELECT match_id, Div, 'Away', AwayTeam, HomeTeam, Date, Time,
+    FTAG, FTHG, HTAG, HTHG, "AS", HS, AST, HST, AF, HF, AC, HC, AY, HY, AR, HR,
+    CASE WHEN FTR = 'A' THEN 3 WHEN FTR = 'D' THEN 1 ELSE 0 END, Season
+  FROM m
+),
+tr AS (
+  SELECT match_id, Div, regexp_replace(T, '^[\s\v\p{Z}]+|[\s\v\p{Z}]+$', '', 'g') AS Team, Venue,
+    CASE WHEN regexp_full_match(DT, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           THEN try_strptime(DT, '%d/%m/%Y')::DATE
+         WHEN regexp_full_match(DT, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}')
+           THEN try_strptime(DT, '%d/%m/%y')::DATE END AS Date,
+    Time, regexp_replace(O, '^[\s\v\p{Z}]+|[\s\v\p{Z}]+$', '', 'g') AS Opponent,
+    Goals, GoalsOpponent, HalfTimeGoals, HalfTimeGoalsOpponent, Shots, ShotsOpponent,
+    ShotsOnTarget, ShotsOnTargetOpponent, Fouls, FoulsOpponent, Corners, CornersOpponent,
+    YellowCards, YellowCardsOpponent, RedCards, RedCardsOpponent, Points,
+    CAST(Points = 3 AS INT) AS Win, CAST(Points = 1 AS INT) AS Draw, CAST(Points = 0 AS INT) AS Loss,
+    Goals - GoalsOpponent AS GoalDifference, Season
+  FROM s
+)"""
+
+_TEAM_ROW_LIST = """match_id, Div, Team, Venue, Date, Time, Opponent, Goals, GoalsOpponent,
+  HalfTimeGoals, HalfTimeGoalsOpponent, Shots, ShotsOpponent, ShotsOnTarget, ShotsOnTargetOpponent,
+  Fouls, FoulsOpponent, Corners, CornersOpponent, YellowCards, YellowCardsOpponent, RedCards,
+  RedCardsOpponent, Points, Win, Draw, Loss, GoalDifference"""
+
+MATCH_TEAM_ROWS_SQL = TEAM_ROWS_SQL + f"\nSELECT {_TEAM_ROW_LIST} FROM tr"
+
+_LAST_N_SQL = TEAM_ROWS_SQL + """,
+lr AS (
+  SELECT *, row_number() OVER (PARTITION BY Div, Team
+    ORDER BY Date DESC NULLS LAST, Venue DESC, match_id ASC) AS recency FROM tr
+)"""
+
+TEAM_RESULTS_SQL = _LAST_N_SQL + f"\nSELECT {_TEAM_ROW_LIST}, '6' AS Table_Games FROM lr WHERE recency <= 6"
+
+LAST_N_GAMES_SQL = _LAST_N_SQL + "\nSELECT match_id, Venue, Div, Team, CAST(recency AS INT) AS recency FROM lr WHERE recency <= 6"
+
+
+def _rated_sql(rows_cte: str, keys: str, tag: str) -> str:
+    """Rated table over a CTE ``kept`` of team rows, grouped by ``keys`` + Team."""
+    sums = ",\n    ".join(
+        f"CAST(coalesce(sum({src}), 0) AS BIGINT) AS {name}" for name, src in _TOTALS
+    )
+    pct = ",\n    ".join(
+        f"round_even(({src} / P) * 100 * 100, 0) / 100 + 0.0 AS {name}" for name, src in _PERCENTAGES
+    )
+    rates = ",\n    ".join(
+        f"round_even(({src} / P) * 100, 0) / 100 + 0.0 AS {name}" for name, src in _RATES
+    )
+    ranks = ",\n    ".join(
+        f"CAST((rank() OVER (PARTITION BY {keys} ORDER BY {m} {d}) + "
+        f"count(*) OVER (PARTITION BY {keys} ORDER BY {m} {d})) // 2 AS INT) AS {m}_Rank"
+        for m, d in _RANKED
+    )
+    rank_sum = " + ".join(f"{m}_Rank" for m, _ in _RANKED)
+    return rows_cte + f""",
+tt AS (
+  SELECT {keys}, Team, CAST(count(*) AS BIGINT) AS P,
+    {sums}
+  FROM kept WHERE Div IS NOT NULL AND Team IS NOT NULL GROUP BY {keys}, Team
+),
+rt AS (SELECT *, {pct},
+    {rates} FROM tt),
+rk AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY {keys}
+      ORDER BY PTS DESC, GD DESC, F DESC, Team DESC, P DESC) AS INT) AS POS,
+    {ranks}
+  FROM rt
+)
+SELECT {keys}, POS, Team, P, W, D, L, F, A, GD, PTS, SH, SHA, SHT, SHTA, FOULS, FOULSA, C, CA,
+  YC, YCA, RC, RCA, '{tag}' AS TABLE_GAMES, W_Perc, D_Perc, L_Perc, G_PG, GA_PG, GD_PG, SH_PG,
+  SHA_PG, SHT_PG, SHTA_PG, FOULS_PG, FOULSA_PG, C_PG, CA_PG, YC_PG, YCA_PG, RC_PG, RCA_PG, PPG,
+  W_Perc_Rank, G_PG_Rank, GD_PG_Rank, SH_PG_Rank, SHT_PG_Rank, C_PG_Rank, L_Perc_Rank,
+  GA_PG_Rank, SHTA_PG_Rank, CA_PG_Rank,
+  round_even(({rank_sum}) / 10 * 100, 0) / 100 + 0.0 AS Rating
+FROM rk"""
+
+
+_RANKED = [(m, "DESC") for m in ("W_Perc", "G_PG", "GD_PG", "SH_PG", "SHT_PG", "C_PG")] + [
+    (m, "ASC") for m in ("L_Perc", "GA_PG", "SHTA_PG", "CA_PG")
+]
+
+FORM_TABLE_SQL = _rated_sql(_LAST_N_SQL + ",\nkept AS (SELECT * FROM lr WHERE recency <= 6)", "Div", "6")
+SEASON_TABLE_SQL = _rated_sql(_LAST_N_SQL + ",\nkept AS (SELECT * FROM lr WHERE recency <= 50)", "Div", "50")
+FULL_HISTORY_TABLE_SQL = _rated_sql(TEAM_ROWS_SQL + ",\nkept AS (SELECT * FROM tr)", "Div", "ALL")
+SEASON_TABLES_BY_SEASON_SQL = _rated_sql(
+    TEAM_ROWS_SQL + ",\nkept AS (SELECT * FROM tr)", "Div, Season", "ALL"
+).replace("SELECT Div, Season, POS", "SELECT Season, Div, POS", 1)
