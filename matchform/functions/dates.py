@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$"
+_LONG_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_SHORT_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
@@ -20,15 +21,14 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 
 
 def parse_day_first(text: Column) -> Column:
-    """Parse ``d/m/yyyy`` or ``d/m/yy`` (``yy`` means ``20yy``); null if malformed."""
-    day = F.regexp_extract(text, _DAY_FIRST, 1)
-    month = F.regexp_extract(text, _DAY_FIRST, 2)
-    year_text = F.regexp_extract(text, _DAY_FIRST, 3)
-    year = F.when(F.length(year_text) == 2, F.lit(2000) + year_text.try_cast("int")).otherwise(
-        year_text.try_cast("int")
-    )
-    return F.when(
-        text.rlike(_DAY_FIRST), date_from_parts(year, month.try_cast("int"), day.try_cast("int"))
+    """Parse ``d/m/yyyy`` or ``d/m/yy`` (``yy`` means ``20yy``); null if malformed.
+
+    The shape is checked first, so only one- or two-digit days and months and
+    two- or four-digit years are read; impossible dates such as 31/04 give null.
+    """
+    return (
+        F.when(text.rlike(_LONG_YEAR), F.try_to_date(text, "d/M/yyyy"))
+        .when(text.rlike(_SHORT_YEAR), F.try_to_date(text, "d/M/yy"))
     )
 
 

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.similarity import name_tokens, token_set_score
+from matchform.functions.similarity import (
+    lcs_length, name_tokens, occurrence_tagged_chars, ratio, shared_prefix_ratios, token_set_score,
+)
 
 
 def alias_scores(aliases: DataFrame) -> DataFrame:
@@ -42,38 +44,72 @@ def missing_aliases(fixture_names: DataFrame, table_names: DataFrame, aliases: D
     return fx.unionByName(tb).select("name", "source")
 
 
-def _with_tokens(df: DataFrame, col: str, prefix: str) -> DataFrame:
+def _name_parts(df: DataFrame, col: str, prefix: str) -> DataFrame:
     tokens = name_tokens(F.col(col))
+    joined = F.array_join(tokens, " ")
     return df.select(
         F.col(col),
         tokens.alias(prefix + "_tokens"),
-        F.length(F.array_join(tokens, " ")).alias(prefix + "_len"),
+        joined.alias(prefix + "_s"),
+        F.length(joined).alias(prefix + "_len"),
+        occurrence_tagged_chars(joined).alias(prefix + "_chars"),
     )
 
 
+def _score(ratio_value: Column) -> Column:
+    return F.rint(F.lit(100.0) * ratio_value).cast("int")
+
+
 def best_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct ``name``, the best ``candidate`` and its score.
 
     Highest score wins; among equal scores the smallest candidate in
-    code-point order. Every candidate is accounted for: those sharing a token
-    are scored, the rest are scored when their length allows them to reach
-    the best token-sharing score, and all others provably score lower.
+    code-point order. Every candidate is accounted for, and the subsequence
+    search runs only where a bound says a pair could still win:
+
+    1. Candidates sharing a token are paired through a token equi-join. Two of
+       their three ratios are exact from lengths, which gives each name a lower
+       bound on its best score; pairs whose upper bound falls below it are
+       dropped, and the rest are scored exactly on their differing tokens.
+    2. A candidate sharing no token scores ``ratio(sa, sb)`` of the sorted
+       token strings. Only lengths that can reach the name's best score from
+       step 1 are paired (an equi-join on length), and of those only pairs
+       whose shared-character count can reach it are scored.
     """
-    n = _with_tokens(names.select(F.col("name").alias("n")).distinct(), "n", "n")
-    c = _with_tokens(candidates.select(F.col("name").alias("cand")).distinct(), "cand", "c")
+    n = _name_parts(names.select(F.col("name").alias("n")).distinct(), "n", "n")
+    c = _name_parts(candidates.select(F.col("name").alias("cand")).distinct(), "cand", "c")
+    empty = (F.size("n_tokens") == 0) | (F.size("c_tokens") == 0)
 
-    # 1. Candidates sharing at least one token, through a token equi-join.
+    # 1. Token-sharing pairs.
     n_tok = n.select("n", F.explode("n_tokens").alias("tok"))
     c_tok = c.select("cand", F.explode("c_tokens").alias("tok"))
     shared_pairs = n_tok.join(c_tok, "tok").select("n", "cand").distinct()
+    sp = shared_pairs.join(n.select("n", "n_tokens"), "n").join(c.select("cand", "c_tokens"), "cand")
+    parts = shared_prefix_ratios(F.col("n_tokens"), F.col("c_tokens"))
+    sp = sp.select(
+        "n", "cand",
+        F.greatest(parts["r01"], parts["r02"]).alias("r0"),
+        parts["ra"].alias("ra"), parts["rb"].alias("rb"),
+        parts["base"].alias("base"), parts["total12"].alias("total12"),
+    )
 
-    # 2. Best token-sharing score per name, then the length window in which a
-    #    candidate with no shared token could still reach it (or tie it).
-    def scored(pairs: DataFrame) -> DataFrame:
-        p = pairs.join(n, "n").join(c, "cand")
-        return p.select("n", "cand", token_set_score(F.col("n_tokens"), F.col("c_tokens")).alias("score"))
+    def r12(lcs_rest: Column) -> Column:
+        total = F.col("total12")
+        return F.when(total == 0, F.lit(0.0)).otherwise(
+            F.lit(2.0) * (F.col("base") + lcs_rest) / total
+        )
+
+    upper = _score(F.greatest(F.col("r0"), r12(F.least(F.length("ra"), F.length("rb")))))
+    lower = _score(F.col("r0"))
+    bounded = sp.select("*", upper.alias("upper"), lower.alias("lower"))
+    floor = bounded.groupBy("n").agg(F.max("lower").alias("floor"))
+    kept = bounded.join(floor, "n").filter(F.col("upper") >= F.col("floor"))
+    shared_scored = kept.select(
+        "n", "cand", _score(F.greatest(F.col("r0"), r12(lcs_length(F.col("ra"), F.col("rb"))))).alias("score")
+    )
 
-    shared_scored = scored(shared_pairs)
+    # 2. Pairs sharing no token, within the length window that can reach the
+    #    best token-sharing score, and whose shared characters can too.
     best1 = shared_scored.groupBy("n").agg(F.max("score").alias("best1"))
     max_len = c.agg(F.max("c_len").alias("max_len"))
     window = (
@@ -88,12 +124,20 @@ def best_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
         F.least(F.col("max_len"), F.ceil(la * (200.5 - b) / (b - 0.5)) + 1)
     )
     lengths = window.select(
-        "n", F.explode(F.sequence(F.greatest(lo, F.lit(0)).cast("int"), hi.cast("int"))).alias("c_len")
+        "n", "b",
+        F.explode(F.sequence(F.greatest(lo, F.lit(0)).cast("int"), F.greatest(hi, F.lit(0)).cast("int"))).alias("c_len"),
+    )
+    other = lengths.join(c, "c_len").join(shared_pairs, ["n", "cand"], "left_anti").join(n, "n")
+    total = F.col("n_len") + F.col("c_len")
+    common = F.size(F.array_intersect("n_chars", "c_chars"))
+    reachable = F.when(total == 0, F.lit(0)).otherwise(_score(F.lit(2.0) * common / total))
+    other = other.filter(reachable >= F.col("b"))
+    other_scored = other.select(
+        "n", "cand",
+        F.when(empty, F.lit(0)).otherwise(_score(ratio(F.col("n_s"), F.col("c_s")))).alias("score"),
     )
-    length_pairs = lengths.join(c.select("cand", "c_len"), "c_len").select("n", "cand")
-    other_pairs = length_pairs.join(shared_pairs, ["n", "cand"], "left_anti")
 
-    all_scored = shared_scored.unionByName(scored(other_pairs))
+    all_scored = shared_scored.unionByName(other_scored)
     order = F.struct((-F.col("score")).alias("neg"), F.col("cand"))
     best = all_scored.groupBy("n").agg(F.min(F.struct(order.alias("k"), "cand", "score")).alias("m"))
     return best.select(

@@ -41,18 +41,29 @@ def outcome_flags(points: Column) -> list[Column]:
     ]
 
 
+def _prepared(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per-match values both sides share, computed once: trimmed names, parsed date."""
+    stats = [c for _, h, a in STAT_PAIRS for c in (h, a)]
+    return matches.select(
+        "match_id", "Div", "Time", "FTR", *stats, *carry,
+        utrim(F.col("HomeTeam")).alias("_home"),
+        utrim(F.col("AwayTeam")).alias("_away"),
+        parse_day_first(F.col("Date")).alias("_date"),
+    )
+
+
 def _side_fields(venue: str) -> list[Column]:
-    """Perspective columns of one side, as expressions over a results row."""
+    """Perspective columns of one side, as expressions over a prepared match row."""
     home = venue == HOME
-    team, opp = ("HomeTeam", "AwayTeam") if home else ("AwayTeam", "HomeTeam")
+    team, opp = ("_home", "_away") if home else ("_away", "_home")
     fields = [
         F.col("match_id"),
         F.col("Div"),
-        utrim(F.col(team)).alias("Team"),
+        F.col(team).alias("Team"),
         F.lit(venue).alias("Venue"),
-        parse_day_first(F.col("Date")).alias("Date"),
+        F.col("_date").alias("Date"),
         F.col("Time"),
-        utrim(F.col(opp)).alias("Opponent"),
+        F.col(opp).alias("Opponent"),
     ]
     for name, hcol, acol in STAT_PAIRS:
         own, other = (hcol, acol) if home else (acol, hcol)
@@ -63,7 +74,7 @@ def _side_fields(venue: str) -> list[Column]:
 
 def perspective(matches: DataFrame, venue: str) -> DataFrame:
     """One side of every input row: team, opponent and own/opponent statistics."""
-    return matches.select(*_side_fields(venue))
+    return _prepared(matches).select(*_side_fields(venue))
 
 
 def match_points(matches: DataFrame) -> DataFrame:
@@ -88,7 +99,7 @@ def team_rows(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         fields = _side_fields(venue) + [F.col(c) for c in carry]
         fields.append(side_points(F.col("FTR"), venue).alias("Points"))
         sides.append(F.struct(*fields))
-    rows = matches.select(F.inline(F.array(*sides)))
+    rows = _prepared(matches, carry).select(F.inline(F.array(*sides)))
     points = F.col("Points")
     return rows.select(
         *PERSPECTIVE_COLUMNS, *carry, "Points", *outcome_flags(points),

@@ -58,31 +58,41 @@ def header_kind(is_header: Column, text: Column) -> Column:
     return F.when(is_header, F.when(starts_with_word(text), "date").otherwise("league"))
 
 
-def carried_headers(rows: Column) -> Column:
-    """For each row, the latest league header and date header up to it.
+TABLE_ROW_TYPE = (
+    "array<struct<is_header:boolean,text:string,cells:array<string>,kind:string,"
+    "value:string,League:string,Date_Text:string>>"
+)
 
-    A left-to-right scan over the page's row array: a league header replaces
-    the carried league, a date header the carried date, independently. Both
-    start as ``''``.
+
+def table_rows(html: Column) -> Column:
+    """Page rows with their header kind and the headers carried down to them.
+
+    A single left-to-right scan over the page's rows: a league header
+    replaces the carried league and a date header the carried date,
+    independently, both starting as ``''``. Each output element is the row
+    with ``kind``, ``value`` (trimmed header text), ``League`` and ``Date_Text``.
     """
     init = F.struct(
         F.lit("").alias("league"),
         F.lit("").alias("date"),
-        F.array().cast("array<struct<league:string,date:string>>").alias("out"),
+        F.array().cast(TABLE_ROW_TYPE).alias("out"),
     )
 
     def step(acc: Column, r: Column) -> Column:
         kind = header_kind(r["is_header"], r["text"])
-        value = utrim(r["text"])
+        value = F.when(r["is_header"], utrim(r["text"]))
         league = F.when(kind == "league", value).otherwise(acc["league"])
         date = F.when(kind == "date", value).otherwise(acc["date"])
-        carried = F.struct(league.alias("league"), date.alias("date"))
+        row = F.struct(
+            r["is_header"].alias("is_header"), r["text"].alias("text"), r["cells"].alias("cells"),
+            kind.alias("kind"), value.alias("value"),
+            league.alias("League"), date.alias("Date_Text"),
+        )
         return F.struct(
-            league.alias("league"), date.alias("date"),
-            F.array_append(acc["out"], carried).alias("out"),
+            league.alias("league"), date.alias("date"), F.array_append(acc["out"], row).alias("out")
         )
 
-    return F.aggregate(rows, init, step, lambda acc: acc["out"])
+    return F.aggregate(page_rows(html), init, step, lambda acc: acc["out"])
 
 
 def explode_page_rows(pages: DataFrame) -> DataFrame:
@@ -91,25 +101,11 @@ def explode_page_rows(pages: DataFrame) -> DataFrame:
     Columns: page_id, fetched_at, pos (1-based across all ``tbody``), is_header,
     text, cells, kind, value (trimmed header text), League, Date_Text.
     """
-    with_rows = pages.select("page_id", "fetched_at", page_rows(F.col("html")).alias("rows"))
-    with_carry = with_rows.select(
-        "page_id", "fetched_at",
-        F.arrays_zip(F.col("rows").alias("row"), carried_headers(F.col("rows")).alias("carry")).alias("z"),
+    exploded = pages.select(
+        "page_id", "fetched_at", F.posexplode(table_rows(F.col("html"))).alias("i", "e")
     )
-    exploded = with_carry.select("page_id", "fetched_at", F.posexplode("z").alias("i", "e"))
-    text = F.col("e.row.text")
-    is_header = F.col("e.row.is_header")
-    kind = header_kind(is_header, text)
     return exploded.select(
-        "page_id", "fetched_at",
-        (F.col("i") + 1).cast("int").alias("pos"),
-        is_header.alias("is_header"),
-        text.alias("text"),
-        F.col("e.row.cells").alias("cells"),
-        kind.alias("kind"),
-        F.when(is_header, utrim(text)).alias("value"),
-        F.col("e.carry.league").alias("League"),
-        F.col("e.carry.date").alias("Date_Text"),
+        "page_id", "fetched_at", (F.col("i") + 1).cast("int").alias("pos"), "e.*"
     )
 
 
