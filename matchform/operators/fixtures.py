@@ -90,30 +90,61 @@ def season_year(month: Column, as_of: Column) -> Column:
     return F.when(month < 8, y).otherwise(y - 1)
 
 
-def fixture_date(date_text: Column, fetched_at: Column) -> Column:
-    """Full date of a header text by the season year rule; null when impossible."""
+def nearest_date(day: Column, month: Column, as_of: Column) -> Column:
+    """The existing date with this day and month closest to ``as_of``.
+
+    Candidates are the previous, same and next year; ties go to the later
+    date. Unlike the season rule this dates a page fetched in September for
+    next week's games in the right year.
+    """
+    y = F.year(as_of)
+    cands = [date_from_parts(y + k, month, day) for k in (-1, 0, 1)]
+    dist = [F.abs(F.datediff(c, as_of)) for c in cands]
+    best = None
+    for c, d in zip(cands, dist):
+        better = c.isNotNull() & (
+            F.lit(True) if best is None else (best[0].isNull() | (d <= best[1]))
+        )
+        best = (c, d) if best is None else (
+            F.when(better, c).otherwise(best[0]), F.when(better, d).otherwise(best[1])
+        )
+    return best[0]
+
+
+def fixture_date(date_text: Column, fetched_at: Column, year_rule: str = "season") -> Column:
+    """Full date of a header text; null when the date cannot exist.
+
+    ``year_rule="season"`` (the default) takes the fetch year for months
+    before August and the year before otherwise; ``"nearest"`` takes the
+    year that puts the date closest to the fetch date.
+    """
     stripped = strip_weekday(date_text)
     day, month = day_of(stripped), month_of(stripped)
-    return date_from_parts(season_year(month, F.to_date(fetched_at)), month, day)
+    as_of = F.to_date(fetched_at)
+    if year_rule == "nearest":
+        return nearest_date(day, month, as_of)
+    if year_rule != "season":
+        raise ValueError(f"unknown year rule {year_rule!r}; use 'season' or 'nearest'")
+    return date_from_parts(season_year(month, as_of), month, day)
 
 
-def dated_fixtures(rows: DataFrame, leagues: DataFrame) -> DataFrame:
+def dated_fixtures(rows: DataFrame, leagues: DataFrame, year_rule: str = "season") -> DataFrame:
     """Kept fixture rows with teams, kick-off and inferred date, plus fetch time."""
     kept = known_league_rows(rows, leagues)
     return kept.select(
         "page_id", "pos", "League",
-        fixture_date(F.col("Date_Text"), F.col("fetched_at")).alias("Match_Date"),
+        fixture_date(F.col("Date_Text"), F.col("fetched_at"), year_rule).alias("Match_Date"),
         *team_parts(F.col("cells")), "Date_Text", "fetched_at",
     )
 
 
-def extract_fixtures(pages: DataFrame, leagues: DataFrame) -> DataFrame:
+def extract_fixtures(pages: DataFrame, leagues: DataFrame, year_rule: str = "season") -> DataFrame:
     """Dated upcoming fixtures of known leagues from every stored page.
 
     Fixtures are not de-duplicated: a refetched page gives its own rows. A row
     whose date cannot be formed is kept with a null date.
     """
-    return dated_fixtures(explode_page_rows(pages), leagues).select(
+    return dated_fixtures(explode_page_rows(pages), leagues, year_rule).select(
         "page_id", "pos", "League", "Match_Date", "Kick_Off", "Home_Team", "Away_Team"
     )
 

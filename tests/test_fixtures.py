@@ -74,3 +74,8 @@ def test_fixture_row_filter(spark):
         [(["A v B", "1"],), ([" v B", "1"],), (["A vs B", "1"],), (["A v B"],), (["A V B", "1"],)], "cells array<string>"
     )
     assert [r[0] for r in df.select(fx.is_fixture_row(F.col("cells"))).collect()] == [True, False, False, False, False]
+
+
+def test_nearest_year_rule(spark):
+    got = fx.extract_fixtures(_pages(spark), _leagues(spark), year_rule="nearest").orderBy("pos").collect()
+    assert [r.Match_Date for r in got] == [dt.date(2024, 9, 14), dt.date(2025, 1, 7), None]
