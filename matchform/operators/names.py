@@ -15,12 +15,13 @@ found through an equi-join on length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.similarity import (
     lcs_length, name_tokens, occurrence_tagged_chars, ratio, shared_prefix_ratios, token_set_score,
 )
+from matchform.operators.ordering import with_ordinal
 
 
 def alias_scores(aliases: DataFrame) -> DataFrame:
@@ -111,11 +112,10 @@ def best_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
     # 2. Pairs sharing no token, within the length window that can reach the
     #    best token-sharing score, and whose shared characters can too.
     best1 = shared_scored.groupBy("n").agg(F.max("score").alias("best1"))
-    max_len = c.agg(F.max("c_len").alias("max_len"))
-    window = (
-        n.join(best1, "n", "left")
-        .crossJoin(F.broadcast(max_len))
-        .select("n", "n_len", F.coalesce("best1", F.lit(0)).alias("b"), "max_len")
+    # the longest candidate, one number read back from an aggregate
+    longest = c.agg(F.max("c_len")).first()[0] or 0
+    window = n.join(best1, "n", "left").select(
+        "n", "n_len", F.coalesce("best1", F.lit(0)).alias("b"), F.lit(longest).alias("max_len")
     )
     b = F.col("b").cast("double")
     la = F.col("n_len").cast("double")
@@ -152,9 +152,8 @@ def suggest_aliases(missing: DataFrame, table_names: DataFrame) -> DataFrame:
 
 
 def reconcile(suggestions: DataFrame) -> DataFrame:
-    """Suggestions ordered for review: score descending, then name, then source."""
-    w = Window.orderBy(F.col("score").desc(), F.col("name").asc(), F.col("source").asc())
-    return suggestions.withColumn("ordinal", F.row_number().over(w).cast("int"))
+    """Suggestions numbered for review: score descending, then name, then source."""
+    return with_ordinal(suggestions, [F.col("score").desc(), F.col("name").asc(), F.col("source").asc()])
 
 
 def resolve_aliases(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchform.operators import names
 from matchform.plans import fixtures as fixture_jobs
 from matchform.plans import tables as table_jobs
+from matchform.sources.checkpoints import materialize
 from matchform.sources.tables import read_aliases
 
 
@@ -28,7 +29,16 @@ def missing_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def suggest_aliases(spark: SparkSession, base: str) -> DataFrame:
-    return names.suggest_aliases(missing_aliases(spark, base), table_teams(spark, base))
+    """Best canonical match for every name lacking an alias.
+
+    The two name lists are small and each is read several times by the
+    matching, so they are written once before it.
+    """
+    teams = materialize(table_teams(spark, base))
+    missing = materialize(names.missing_aliases(
+        fixture_jobs.fixture_teams(spark, base), teams, read_aliases(spark, base)
+    ))
+    return names.suggest_aliases(missing, teams)
 
 
 def reconcile_teams(spark: SparkSession, base: str) -> DataFrame:

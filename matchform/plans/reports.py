@@ -12,6 +12,7 @@ from matchform.operators import reports, standings, team_rows
 from matchform.plans import names as name_jobs
 from matchform.plans import tables as table_jobs
 from matchform.schema import FORM_GAMES, SEASON_GAMES
+from matchform.sources.checkpoints import materialize
 from matchform.sources.tables import read_leagues, read_results
 
 SAMPLE_TEAM = "Upper Radhurst United"
@@ -27,6 +28,11 @@ def named_table(spark: SparkSession, base: str) -> DataFrame:
     return reports.named_table(table_jobs.form_table(spark, base), read_leagues(spark, base))
 
 
+def _shared_named(spark: SparkSession, base: str) -> DataFrame:
+    """The named form table written once for jobs that read it several times."""
+    return materialize(named_table(spark, base))
+
+
 def team_stats(spark: SparkSession, base: str, team: str = SAMPLE_TEAM) -> DataFrame:
     return reports.team_stats(named_table(spark, base), team)
 
@@ -65,8 +71,10 @@ def report_rounding(spark: SparkSession, base: str) -> DataFrame:
     return reports.report_rounding(named_table(spark, base))
 
 
-def _pairs(spark: SparkSession, base: str) -> DataFrame:
-    return reports.fixture_pairs(name_jobs.resolve_aliases(spark, base), named_table(spark, base))
+def _pairs(spark: SparkSession, base: str, named: DataFrame | None = None) -> DataFrame:
+    """Rated fixture pairs, written once: both sides read the same named table."""
+    named = named if named is not None else _shared_named(spark, base)
+    return materialize(reports.fixture_pairs(name_jobs.resolve_aliases(spark, base), named))
 
 
 def rate_fixtures(spark: SparkSession, base: str) -> DataFrame:
@@ -116,15 +124,20 @@ def match_tips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flag_selected_teams(spark: SparkSession, base: str) -> DataFrame:
-    return reports.flag_selected_teams(rate_fixtures(spark, base), named_table(spark, base))
+    named = _shared_named(spark, base)
+    rated = _pairs(spark, base, named).select(*reports.rated_columns())
+    return reports.flag_selected_teams(rated, named)
 
 
 def preview_recent_results(spark: SparkSession, base: str) -> DataFrame:
-    return reports.preview_recent_results(rate_fixtures(spark, base), _form_rows(spark, base))
+    return reports.preview_recent_results(
+        rate_fixtures(spark, base), materialize(_form_rows(spark, base))
+    )
 
 
 def match_preview(spark: SparkSession, base: str) -> DataFrame:
     """Every rated fixture with standings, recent results, comparison and tips."""
-    pairs = _pairs(spark, base)
+    named = _shared_named(spark, base)
+    pairs = _pairs(spark, base, named)
     rated = pairs.select(*reports.rated_columns())
-    return reports.match_preview(rated, pairs, named_table(spark, base), _form_rows(spark, base))
+    return reports.match_preview(rated, pairs, named, materialize(_form_rows(spark, base)))
