@@ -48,11 +48,16 @@ def file_lines(body: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
+# A byte-order mark that reached the text: as U+FEFF, or its three bytes read
+# as Windows-1252 characters.
+_DAMAGED_DIV = "^(\ufeff|\u00ef\u00bb\u00bf)+Div$"
+
+
 def header_names(header: Column) -> Column:
     """Header fields; a first name damaged by a mis-read mark before ``Div`` is ``Div``."""
     names = F.split(header, ",")
     return F.transform(
-        names, lambda n, i: F.when((i == 0) & n.endswith("Div"), F.lit("Div")).otherwise(n)
+        names, lambda n, i: F.when((i == 0) & n.rlike(_DAMAGED_DIV), F.lit("Div")).otherwise(n)
     )
 
 
@@ -73,7 +78,7 @@ def feed_headers(feeds: DataFrame) -> DataFrame:
     files = _lines_table(feeds)
     data = F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda s: F.trim(s) != "")
     return files.select(
-        "file_path", "fetched_at", "has_bom", "columns",
+        "file_path", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "has_bom", "columns",
         F.when(F.col("empty"), F.lit(0)).otherwise(F.size(data)).cast("int").alias("data_lines"),
     )
 

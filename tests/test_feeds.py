@@ -55,3 +55,12 @@ def test_load(spark):
     assert empty.FTHG is None and empty.Time is None
     bad = feeds.quarantined_lines(_files(spark)).collect()
     assert [(r.file_path, r.line_no) for r in bad] == [("feeds/2425/Z9.csv", 3)]
+
+
+def test_damaged_mark_in_header(spark):
+    # Invented file whose mark was decoded as text before being saved again.
+    body = ("ï»¿Div,Date,HomeTeam,AwayTeam\nZ9,01/08/2024,A,B\n").encode("cp1252")
+    files = spark.createDataFrame([("feeds/x/Z9.csv", dt.datetime(2025, 1, 1), bytearray(body))],
+                                  "file_path string, fetched_at timestamp, body binary")
+    assert feeds.feed_headers(files).first().columns == ["Div", "Date", "HomeTeam", "AwayTeam"]
+    assert feeds.load_result_files(files).first().Div == "Z9"
