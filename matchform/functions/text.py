@@ -21,7 +21,7 @@ def starts_with_word(c: Column) -> Column:
 
 def strip_tags(c: Column) -> Column:
     """Remove every markup tag, keeping the text between tags as written."""
-    return F.regexp_replace(c, r"<[^>]*>", "")
+    return F.when(c.contains("<"), F.regexp_replace(c, r"<[^>]*>", "")).otherwise(c)
 
 
 def _decode_numeric_entities(c: Column) -> Column:
@@ -54,7 +54,8 @@ def decode_entities(c: Column) -> Column:
     out = F.regexp_replace(out, "&quot;", '"')
     out = F.regexp_replace(out, "&nbsp;", " ")
     out = F.when(out.contains("&#"), _decode_numeric_entities(out)).otherwise(out)
-    return F.regexp_replace(out, "&amp;", "&")
+    out = F.regexp_replace(out, "&amp;", "&")
+    return F.when(c.contains("&"), out).otherwise(c)
 
 
 def markup_text(c: Column) -> Column:
