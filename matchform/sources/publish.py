@@ -1,6 +1,7 @@
 """Publishing sets of output tables so that readers see whole runs only.
 
-Each run writes its tables under ``<root>/runs/<run_id>/<table>`` and, last,
+Each run writes its tables under ``<root>/runs/<run_id>/<table>``, always
+into new folders (nothing is overwritten), and, last,
 a one-row commit marker ``<root>/runs/<run_id>/_published``. Readers take the
 newest run that has a marker, so a failed or stopped run, which never writes
 its marker, leaves the previous set in force, and all tables a reader sees
@@ -33,14 +34,14 @@ def new_run_id() -> str:
 def write_table(root: str, run: str, name: str, df: DataFrame) -> DataFrame:
     """Write one table of run ``run``; returns it read back from storage."""
     path = f"{root}/runs/{run}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def commit(spark: SparkSession, root: str, run: str, names: list[str]) -> None:
     """Mark run ``run`` as complete: readers switch to it from now on."""
     spark.createDataFrame([(run, names)], "run string, tables array<string>").write.mode(
-        "overwrite"
+        "errorifexists"
     ).json(f"{root}/runs/{run}/{MARKER}")
 
 

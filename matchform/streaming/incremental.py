@@ -11,13 +11,14 @@ the table equals the batch form table over the whole results table.
 Each batch writes its new state and the rated table it implies as one
 published run named after the batch id, from the state of the previous
 committed batch. Spark re-runs an unfinished batch with the same id after a
-restart, which rewrites the same run from the same inputs, so a restart
-neither loses nor double-counts rows.
+restart, which builds the same tables again from the same inputs in a fresh
+run folder, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,21 @@ STATE = "latest_rows"
 TABLE = "form_table"
 
 
-def _run_name(batch_id: int) -> str:
+def _batch_prefix(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, games: int = FORM_GAMES) -> None:
-    """Fold one micro-batch of result rows into the state and publish the table."""
-    run = _run_name(batch_id)
+    """Fold one micro-batch of result rows into the state and publish the table.
+
+    Each attempt of a batch writes a new run folder; a replayed batch starts
+    again from the state of the latest committed earlier batch, so any
+    committed attempt of one batch holds the same tables.
+    """
+    prefix = _batch_prefix(batch_id)
+    run = f"{prefix}-{uuid.uuid4().hex[:12]}"
     rows = team_rows.team_rows(batch).select(*TEAM_ROW_COLUMNS)
-    previous = publish.latest_run(spark, root, before=run)
+    previous = publish.latest_run(spark, root, before=prefix)
     if previous is not None:
         rows = rows.unionByName(publish.read_run_table(spark, root, previous, STATE))
     state = team_rows.latest_rows(rows, games).select(*TEAM_ROW_COLUMNS)
