@@ -119,7 +119,7 @@ def rating(spark: SparkSession, base: str) -> DataFrame:
     return _form_rated(spark, base).select("Div", "Team", "Rating")
 
 
-# Reference SQL (DuckDB dialect) stating what the table jobs compute, over the
+# SQL (DuckDB dialect) stating what the table jobs compute, over the
 # stored tables registered as views under their own names. Tests compare the
 # jobs with it.
 
