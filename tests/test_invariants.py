@@ -58,3 +58,16 @@ def test_published_views_answer_bound_sql(spark, scratch):
     got = views.query(spark, "SELECT Team, POS FROM form_named WHERE League = :l ORDER BY POS", l=league)
     assert [r.POS for r in got.collect()] == list(range(1, got.count() + 1))
     assert views.query(spark, "SELECT * FROM form_named WHERE League = :l", l="x' OR 1=1 --").count() == 0
+
+
+def test_process_leagues_windows_and_rerun(spark, scratch):
+    from matchform.plans import tables
+
+    base = data_dir("odd")
+    out = scratch + "/leagues"
+    for games, expected in ((50, tables.season_table), (None, tables.full_history_table)):
+        first = refresh.process_leagues(spark, base, games, out)
+        again = refresh.process_leagues(spark, base, games, out)
+        want = expected(spark, base)
+        assert first.exceptAll(want).count() == 0 and want.exceptAll(first).count() == 0
+        assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
