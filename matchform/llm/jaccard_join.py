@@ -14,7 +14,8 @@ in different components are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from matchform.llm.words import bounded, span_hashes, split_words
 from matchform.sources.checkpoints import write_shared
 
 _FREQUENCY_BITS = 16
-_SKETCH_LONGS = 16
+_SKETCH = [f"s{k}" for k in range(16)]  # columns of a bitmap
 _CENTRES = 16  # nodes of a large group that each member is compared with first
 
 
@@ -76,7 +77,7 @@ def _set_key(codes: np.ndarray) -> int:
 
 def _sketch(codes: np.ndarray) -> np.ndarray:
     """1024 parity bits; two sketches differ in at most as many bits as the sets in elements."""
-    odd = np.bincount(codes & np.uint64(64 * _SKETCH_LONGS - 1), minlength=64 * _SKETCH_LONGS) & 1
+    odd = np.bincount(codes & np.uint64(64 * len(_SKETCH) - 1), minlength=64 * len(_SKETCH)) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -99,8 +100,32 @@ def _candidates(x: DataFrame, y: DataFrame, percent: int, more: Column) -> DataF
     return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose whole sets are similar enough."""
+def _close(percent: int) -> Column:
+    """Whether the bitmaps of ``x`` and ``y`` allow the similarity."""
+    differ = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
+    return differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, read: Callable[[pa.Array], list], percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets, read again from the texts in ``rows``, are similar enough."""
+    found = pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
+    found = write_shared(found.filter(_close(percent)).select(
+        "a", "b", F.col("x.first_id").alias("id_a"), F.col("y.first_id").alias("id_b")))
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded(batch):
+                # a text stands here once for each of its pairs
+                wanted, first, back = np.unique(part.column(1).to_numpy(), return_index=True, return_inverse=True)
+                codes = read(part.column(0).take(pa.array(first)))
+                same = np.array([_set_key(c) == key for c, key in zip(codes, wanted.tolist())])[back]
+                values = pa.array([codes[k].tobytes() for k in back], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(2), part.column(3), values], ["a", "b", "codes"]).filter(pa.array(same))
+
+    def side(name: str) -> DataFrame:
+        texts = rows.join(found.select("a", "b", f"id_{name}"), F.col("doc_id") == F.col(f"id_{name}"))
+        return texts.select("text", name, F.col("a").alias("a_"), F.col("b").alias("b_")).toDF("text", "node", "a", "b").mapInArrow(
+            sets, "a bigint, b bigint, codes binary")
 
     @F.arrow_udf("bigint")
     def common(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -111,8 +136,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(int(np.count_nonzero(both[1:] == both[:-1])))
         return pa.array(out, pa.int64())
 
-    codes = sets.select("node", "codes")
-    joined = pairs.join(codes.toDF("a", "x"), "a").join(codes.toDF("b", "y"), "b")
+    joined = side("a").withColumnRenamed("codes", "x").join(side("b").withColumnRenamed("codes", "y"), ["a", "b"])
     total = (F.octet_length("x") + F.octet_length("y")) / 8
     return joined.withColumn("shared", common("x", "y")).filter(_enough(F.col("shared"), total, percent)).select("a", "b")
 
@@ -125,70 +149,67 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     component_id is the smallest doc_id that links lead to, the document's own
     included. A text with fewer words is one shingle; a null text or one
     without words has none and is linked with nothing. Repeated rows are
-    returned as often as they occur; a row without doc_id takes part with its
-    text only if another row has the same set. Other columns are ignored.
+    returned as often as they occur; a row without doc_id takes part only if
+    another row has the same set. Other columns are ignored. Words, shingles
+    and sets are compared by 54- to 64-bit hashes.
     """
-    spark = docs.sparkSession
     classes = np.floor(8 * np.log2(shingle_frequencies(docs, width))).astype(np.uint64)
-    shared_classes = spark.sparkContext.broadcast(classes)  # 65,536 numbers
-    kind = "doc_id bigint, n bigint, key bigint, prefix array<bigint>"
+    shared_classes = docs.sparkSession.sparkContext.broadcast(classes)  # 65,536 numbers
+
+    def read(texts: pa.Array) -> list[np.ndarray]:
+        return list(_sets(texts, width, shared_classes.value))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded(batch):
-                sets = list(_sets(part.column(0), width, shared_classes.value))
-                n = np.array([len(s) for s in sets])
-                first = [s[: len(s) + 1 + (-percent * len(s)) // 100].view(np.int64) if len(s) else s.view(np.int64) for s in sets]
+                sets = read(part.column(0))
+                first = [s[: len(s) + 1 + (-percent * len(s)) // 100 if len(s) else 0].view(np.int64) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in first])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first)))
-                keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(n), keys, lists], ["doc_id", "n", "key", "prefix"])
+                bits = np.stack([_sketch(s) for s in sets])
+                yield pa.RecordBatch.from_arrays([
+                    part.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first))),
+                    *[pa.array(bits[:, k]) for k in range(len(_SKETCH))],
+                ], ["doc_id", "n", "key", "prefix", *_SKETCH])
 
     rows = docs.select("text", F.col("doc_id").cast("bigint").alias("doc_id"))
-    found = write_shared(rows.mapInArrow(prefixes, kind))
-    # the smallest doc_id stands for all documents with an equal set
-    same = write_shared(found.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("node")))
-    nodes = found.join(same.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & (F.col("doc_id") == F.col("node")))
-    tokens = nodes.select("node", "key", "n", F.posexplode("prefix").alias("pos", "token"))
-    several = tokens.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).filter("lo < hi")
-    tokens = write_shared(tokens.join(write_shared(several.select("token")), "token"))
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded(batch):
-                sets = list(_sets(part.column(0), width, shared_classes.value))
-                keep = [k for k, key in enumerate(part.column(2).to_pylist()) if _set_key(sets[k]) == key]
-                if keep:
-                    bits = np.stack([_sketch(sets[k]) for k in keep])
-                    codes = pa.array([sets[k].tobytes() for k in keep], pa.binary())
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(1).take(pa.array(keep)), codes, *[pa.array(bits[:, k]) for k in range(_SKETCH_LONGS)]],
-                        ["node", "codes", *sketch])
-
-    sketch = [f"s{k}" for k in range(_SKETCH_LONGS)]
-    wanted = tokens.select("node", "key").distinct()
-    texts = rows.join(wanted, F.col("doc_id") == F.col("node")).select("text", "node", "key")
-    fields = ", ".join(f"{s} bigint" for s in sketch)
-    sets = write_shared(texts.mapInArrow(whole, f"node bigint, codes binary, {fields}").dropDuplicates(["node"]))
-
+    bits = ", ".join(f"{s} bigint" for s in _SKETCH)
+    found = write_shared(rows.mapInArrow(prefixes, f"doc_id bigint, n bigint, key bigint, prefix array<bigint>, {bits}"))
+    # documents with equal sets are one node, named by the set's hash
+    filled = found.filter("key is not null").withColumnRenamed("key", "node")
+    nodes = write_shared(filled.groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in _SKETCH]))
+
+    tokens = filled.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
+    # tables that are joined on keys with very many rows are written first, so that Spark can split those rows
+    several = write_shared(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("token"))
+    tokens = write_shared(tokens.join(several, "token").distinct())
     order = F.struct(F.xxhash64("node", F.pmod("token", F.lit(_CENTRES))), "node", "n", "pos")
-    centres = write_shared(tokens.groupBy("token").agg(F.min(order).alias("c")).select("token", "c.node", "c.n", "c.pos"))
-    tried = write_shared(_candidates(tokens, centres, percent, F.lit(True)))
-    links = write_shared(_verified(tried, sets, percent))
+    groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.min(order).alias("c")).filter("members > 1")
+    groups = write_shared(groups.select("token", "members", "c.node", "c.n", "c.pos"))
+    tried = write_shared(_candidates(tokens, groups, percent, F.lit(True)))
+    links = write_shared(_similar(tried, rows, nodes, read, percent))
 
+    # groups of two are done; in others, nodes that are not yet connected are compared if their sizes allow it
     parts = connected_components(links)
-    labelled = tokens.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    labelled = write_shared(labelled.select("token", "node", "n", "pos", "part"))
-    open_tokens = labelled.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
-    labelled = labelled.join(write_shared(open_tokens.select("token")), "token")
-    labelled = write_shared(labelled.join(sets.drop("codes"), "node"))
-    differ = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in sketch), F.lit(0))
-    sizes = F.col("x.n") + F.col("y.n")
-    apart = (F.col("x.part") < F.col("y.part")) & (differ * (100 + percent) <= sizes * (100 - percent))
-    rest = write_shared(_candidates(labelled, labelled, percent, apart).join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_verified(rest, sets, percent))
-
-    groups = same.join(connected_components(links), "node", "left")
-    groups = write_shared(groups.select("key", F.coalesce("component", "node").alias("component_id")))
-    out = found.select("doc_id", "n", "key").join(groups, "key", "left")
-    return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    larger = write_shared(groups.filter("members > 2").select("token"))
+    size_class = F.floor(F.log("n") / math.log(100 / percent))
+    classed = tokens.join(larger, "token").join(parts, "node", "left").select(
+        "node", "n", "pos", F.coalesce("component", "node").alias("part"), "token",
+        F.explode(F.array(size_class, size_class + 1)).alias("size"))
+    classed = write_shared(classed.withColumn("token", F.xxhash64("token", "size")).drop("size"))
+    apart = classed.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
+    classed = classed.join(write_shared(apart.select("token")), "token")
+    classed = write_shared(classed.join(nodes.select("node", *_SKETCH), "node"))
+    rest = _candidates(classed, classed, percent, (F.col("x.part") < F.col("y.part")) & _close(percent))
+    rest = write_shared(rest.join(tried, ["a", "b"], "left_anti"))
+    links = links.union(_similar(rest, rows, nodes, read, percent))
+
+    # components are named by set hashes so far
+    named = nodes.select("node", "first_id").join(connected_components(links), "node", "left")
+    named = write_shared(named.select("node", "first_id", F.coalesce("component", "node").alias("component")))
+    smallest = write_shared(named.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = write_shared(named.join(smallest, "component").select(F.col("node").alias("key"), "component_id"))
+    out = found.select("doc_id", F.col("n").alias("n_shingles"), "key").join(named, "key", "left")
+    return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
