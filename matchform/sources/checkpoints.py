@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -56,3 +57,11 @@ def write_shared(df: DataFrame, compression: str = "zstd") -> DataFrame:
     path = f"{checkpoint_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``rows`` rows; meant for written tables of a few numbers a row.
+
+    Larger tables are left to an ordinary join.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
