@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.components import connected_components
 from matchform.llm.words import bounded, span_hashes, split_words
-from matchform.sources.checkpoints import write_shared
+from matchform.sources.checkpoints import broadcast_if_small, write_shared
 
 _FREQUENCY_BITS = 16
 _SKETCH = [f"s{k}" for k in range(16)]  # columns of a bitmap
@@ -123,7 +123,8 @@ def _similar(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, read: Callable
                 yield pa.RecordBatch.from_arrays([part.column(2), part.column(3), values], ["a", "b", "codes"]).filter(pa.array(same))
 
     def side(name: str) -> DataFrame:
-        texts = rows.join(found.select("a", "b", f"id_{name}"), F.col("doc_id") == F.col(f"id_{name}"))
+        wanted = broadcast_if_small(found.select("a", "b", f"id_{name}"))
+        texts = rows.join(wanted, F.col("doc_id") == F.col(f"id_{name}"))
         return texts.select("text", name, F.col("a").alias("a_"), F.col("b").alias("b_")).toDF("text", "node", "a", "b").mapInArrow(
             sets, "a bigint, b bigint, codes binary")
 
