@@ -3,12 +3,15 @@
 Many tokenizers never form a token across white space. For those (found by
 comparing a probe text with its words) each distinct word is encoded once and
 its ids are kept, which gives the same ids as encoding whole texts, several
-times faster. Any other tokenizer encodes whole texts.
+times faster. If it also ignores case and splits marks from the end of a word,
+words that differ only in those are encoded once. Any other tokenizer encodes
+whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -16,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_MARKS = ".,;:!?%&*$#)"
 _PROBE = ["Don't", "2nd,", "x", "(A)", "É", "--", "'s", "s'", "a.b", "#1!", "…", "ß"]
-MAX_WORDS = 400_000
+MAX_WORDS = 600_000
 
 
 class TextEncoder:
@@ -31,6 +35,10 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.by_word = self._splits_at_space()
+        self.by_stem = self.by_word and self._splits_marks()
+        self.model = self.tokenizer.model
+        plain = ["a", "the", "straw", "ingerenth", "xqzv", "internationalisation", "s", "re", "don"]
+        self.by_model = self.by_word and self._ids(plain) == [[t.id for t in self.model.tokenize(w)] for w in plain]
         self._forget()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -38,11 +46,29 @@ class TextEncoder:
 
     def _splits_at_space(self) -> bool:
         added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [t.content for t in added]
         if any(t.lstrip or t.rstrip or t.single_word or len(t.content.split()) != 1 for t in added):
             return False
         apart = sum(self._ids(_PROBE), [])
         return all(self._ids([gap + gap.join(_PROBE) + gap])[0] == apart for gap in (" ", "\n", "\t ", "\r\n", "  "))
 
+    def _splits_marks(self) -> bool:
+        tails = [*_MARKS, "...", "?!", "%%%", "&*#"]
+        stems = ["Don't", "2nd", "x", "É", "Straße", "a.b", "s'9", "THE", "Word"]
+        apart = [first + last for first in self._ids([s.lower() if s.isascii() else s for s in stems])
+                 for last in self._ids(tails)]
+        return self._ids([stem + tail for stem in stems for tail in tails]) == apart
+
+    def _units(self, texts: pa.Array) -> pa.Array:
+        """Lists of the parts that are encoded one by one."""
+        if self.by_stem:
+            lower = pc.ascii_lower(texts)
+            # lower case must not turn ordinary text into an added token
+            if not any(pc.any(pc.match_substring(lower, t)).as_py() for t in self.added):
+                texts = lower
+            texts = pc.replace_substring_regex(texts, rf"([\pL\pN])([{re.escape(_MARKS)}]+)(\s|$)", r"\1 \2\3")
+        return pc.ascii_split_whitespace(texts)
+
     def _forget(self) -> None:
         self.codes: dict[str, int] = {}
         self.pool, self.first = array("I"), array("q", [0])
@@ -52,7 +78,11 @@ class TextEncoder:
         if len(self.codes) + len(words) > MAX_WORDS:
             self._forget()
         new = [w for w in words if w not in self.codes]
-        for word, ids in zip(new, self._ids(new)):
+        # plain lower-case words need none of the steps before the model
+        plain = [w for w in new if self.by_model and w.isascii() and w.isalpha() and w.islower()]
+        rest = list(set(new).difference(plain))
+        found = [(w, [t.id for t in self.model.tokenize(w)]) for w in plain]
+        for word, ids in (*found, *zip(rest, self._ids(rest))):
             self.codes[word] = len(self.codes)
             self.pool.extend(ids)
             self.first.append(len(self.pool))
@@ -66,7 +96,7 @@ class TextEncoder:
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
             return ids, np.concatenate([[0], np.cumsum(sizes)])
-        split = pc.ascii_split_whitespace(texts)
+        split = self._units(texts)
         words = split.flatten().dictionary_encode()
         codes = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
         first = np.frombuffer(self.first, np.int64)
