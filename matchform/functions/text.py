@@ -24,37 +24,32 @@ def strip_tags(c: Column) -> Column:
     return F.when(c.contains("<"), F.regexp_replace(c, r"<[^>]*>", "")).otherwise(c)
 
 
-def _decode_numeric_entities(c: Column) -> Column:
-    """Decode ``&#NNN;`` and ``&#xHH;`` references to their characters."""
-    pieces = F.split(c, r"(?=&#[xX]?[0-9A-Fa-f]+;)")
+# Character references that are decoded, and the code points of the named ones
+_REFERENCE = r"&(#0*[0-9]{1,7}|#[xX]0*[0-9A-Fa-f]{1,6}|lt|gt|quot|nbsp|amp);"
+_NAMED = {"lt": 0x3C, "gt": 0x3E, "quot": 0x22, "nbsp": 0xA0, "amp": 0x26}
 
-    def decode_piece(p: Column) -> Column:
-        dec = F.regexp_extract(p, r"^&#([0-9]+);", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9A-Fa-f]+);", 1)
-        code_hex = (
-            F.when(dec != "", F.hex(dec.cast("bigint")))
-            .when(hexa != "", F.upper(hexa))
-        )
-        char = F.decode(F.unhex(F.lpad(code_hex, 8, "0")), "UTF-32")
-        rest = F.regexp_replace(p, r"^&#[xX]?[0-9A-Fa-f]+;", "")
-        return F.when(code_hex.isNotNull() & (F.length(code_hex) <= 8),
-                      F.concat(char, rest)).otherwise(p)
 
-    return F.array_join(F.transform(pieces, decode_piece), "")
+def _decode_first(piece: Column) -> Column:
+    """``piece`` with the reference at its start decoded; one that names no character stays."""
+    name = F.regexp_extract(piece, "^" + _REFERENCE, 1)
+    code = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 99), 16, 10)).when(
+        name.startswith("#"), F.substring(name, 2, 99))
+    for known, point in _NAMED.items():
+        code = code.when(name == known, F.lit(str(point)))
+    code = code.cast("int")
+    is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(is_character, F.concat(char, F.regexp_replace(piece, "^&[^;]*;", ""))).otherwise(piece)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the character entities used in stored pages.
+    """Decode ``&lt;``, ``&gt;``, ``&quot;``, ``&nbsp;`` (as U+00A0), ``&amp;`` and numeric references.
 
-    ``&lt;``, ``&gt;``, ``&quot;``, ``&nbsp;`` (as U+00A0) and numeric
-    references first, ``&amp;`` last, so ``&amp;lt;`` reads ``&lt;``.
+    One pass from left to right, so what a reference yields is not read again:
+    ``&amp;lt;`` gives ``&lt;``.
     """
-    out = F.regexp_replace(c, "&lt;", "<")
-    out = F.regexp_replace(out, "&gt;", ">")
-    out = F.regexp_replace(out, "&quot;", '"')
-    out = F.regexp_replace(out, "&nbsp;", " ")
-    out = F.when(out.contains("&#"), _decode_numeric_entities(out)).otherwise(out)
-    out = F.regexp_replace(out, "&amp;", "&")
+    pieces = F.split(c, f"(?={_REFERENCE})")
+    out = F.array_join(F.transform(pieces, _decode_first), "")
     return F.when(c.contains("&"), out).otherwise(c)
 
 

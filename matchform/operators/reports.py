@@ -240,10 +240,14 @@ def _flagged(rated: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def flag_selected_teams(rated: DataFrame, named: DataFrame) -> DataFrame:
-    """Each fixture's league standings with its two teams flagged."""
+    """Each fixture's league standings with its two teams flagged.
+
+    pos is the fixture's row on its page, Table_POS the team's league position;
+    writers refuse names that differ only in case.
+    """
     flagged = _flagged(rated, named)
     return flagged.select(
-        "page_id", "pos", "Team", F.col("team_pos").alias("POS"), "PTS", "Rating", "Selected"
+        "page_id", "pos", "Team", F.col("team_pos").alias("Table_POS"), "PTS", "Rating", "Selected"
     )
 
 

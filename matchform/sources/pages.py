@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 
 from matchform.functions.text import markup_text, starts_with_word, utrim
 
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT = r"(?is)<script\b[^>]*>.*?</script\s*>"
+# whichever begins first hides the other
+_NOT_MARKUP = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>"
 _TBODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>"
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 _TD = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
 _TH = r"(?i)<th[\s>/]"
 
-ROW_TYPE = "struct<is_header:boolean,text:string,cells:array<string>>"
-
 
 def _extract_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
@@ -36,7 +34,7 @@ def page_rows(html: Column) -> Column:
     text of the row, tags removed, entities decoded, white space as written)
     and ``cells`` (the texts of its ``td`` cells).
     """
-    clean = F.regexp_replace(F.regexp_replace(html, _COMMENT, ""), _SCRIPT, "")
+    clean = F.regexp_replace(html, _NOT_MARKUP, "")
     bodies = _extract_all(clean, _TBODY)
     rows = F.flatten(F.transform(bodies, lambda b: _extract_all(b, _TR)))
     return F.transform(

@@ -14,6 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def latest_run(spark: SparkSession, root: str, before: str | None = None) -> str
         if before is not None:
             markers = markers.filter(F.col("run") < F.lit(before))
         row = markers.agg(F.max("run").alias("run")).first()
-    except Exception as err:  # no run published yet: the glob matches nothing
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":  # no run published yet: the pattern matches nothing
             return None
         raise
     return row["run"] if row else None

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchform.operators import standings, team_rows
 from matchform.schema import FORM_GAMES, TEAM_ROW_COLUMNS
 from matchform.sources import publish
+from matchform.sources.checkpoints import default_folder
 
 STATE = "latest_rows"
 TABLE = "form_table"
@@ -47,6 +48,8 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     run = f"{prefix}-{uuid.uuid4().hex[:12]}"
     rows = team_rows.team_rows(batch).select(*TEAM_ROW_COLUMNS)
     previous = publish.latest_run(spark, root, before=prefix)
+    if previous is None and batch_id > 0:
+        raise RuntimeError(f"no published state of the batches before {batch_id} under {root}")
     if previous is not None:
         rows = rows.unionByName(publish.read_run_table(spark, root, previous, STATE))
     state = team_rows.latest_rows(rows, games).select(*TEAM_ROW_COLUMNS)
@@ -85,7 +88,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return default_folder(spark, "spark.checkpoint.dir", "_checkpoints")
 
 
 def refresh_from_files(spark: SparkSession, source: str, games: int = FORM_GAMES) -> DataFrame:
@@ -98,6 +101,8 @@ def refresh_from_files(spark: SparkSession, source: str, games: int = FORM_GAMES
     base = f"{checkpoint_root(spark)}/matchform_form_stream/{key}"
     stored = spark.read.parquet(source)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 64)
+    # by default the source skips files a week older than the newest it has seen
+    reader = reader.option("maxFileAge", "36500d")
     files = stored.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + source.rstrip("/").rsplit("/", 1)[-1]):
         # a single stored file rather than a folder of arriving files: watch

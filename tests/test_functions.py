@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from matchform.functions.dates import parse_day_first
 from matchform.functions.numeric import metric_window, round1_exact, round2, truncated_average_rank
-from matchform.functions.text import decode_cp1252, markup_text, utrim
+from matchform.functions.text import decode_cp1252, decode_entities, markup_text, utrim
+from matchform.sources.pages import page_rows
 
 
 def test_round2(spark):
@@ -44,3 +45,17 @@ def test_text_helpers(spark):
     assert r[0] == "Birch"
     assert r[1] == "Elm & Fir é"
     assert r[2] == "O’Neill"
+
+
+def test_references_are_decoded_once(spark):
+    cases = {"a &#38;amp; b": "a &amp; b", "&#x110000;|&#99999999999999999999;": "&#x110000;|&#99999999999999999999;",
+             "&amp;lt;&lt;&#233;&#xE9;&nbsp;&copy;": "&lt;<éé\u00a0&copy;", "&#xD800;&#0;": "&#xD800;&#0;"}
+    got = spark.createDataFrame(list(cases.items()), "t string, want string").select(decode_entities(F.col("t")), "want")
+    assert all(a == b for a, b in got.collect())
+
+
+def test_script_text_does_not_open_a_comment(spark):
+    # markup made up for this test
+    page = "<script>x = '<!--';</script><tbody><tr><td>A v B</td></tr></tbody><!-- <script> --><tbody><tr><td>C</td></tr></tbody>"
+    rows = spark.createDataFrame([(page,)], "html string").select(page_rows(F.col("html")).alias("r")).first().r
+    assert [r.text for r in rows] == ["A v B", "C"]

@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from matchform.operators import reports
 from matchform.operators.ordering import with_ordinal
+from matchform.plans import reports as plans
 from matchform.sources import publish
 
 RATED = (
@@ -58,6 +60,20 @@ def test_ordinal_matches_sort(spark):
     assert all(k + 1 == o for k, o in got)
 
 
+def test_ordinal_keeps_every_wide_row_when_written(spark, scratch):
+    wide = spark.range(20_000).select("id", *[F.repeat(F.sha2(F.concat("id", F.lit(k)), 256), 2).alias(f"t{k}") for k in (1, 2)])
+    with_ordinal(wide.repartition(8), [F.col("t1"), F.col("id")]).write.parquet(scratch + "/numbered")
+    ordinals = sorted(r.ordinal for r in spark.read.parquet(scratch + "/numbered").select("ordinal").collect())
+    assert ordinals == list(range(1, 20_001))
+
+
+def test_selected_teams_can_be_written(spark, scratch):
+    board = plans.flag_selected_teams(spark, data_dir("sf0.001"))
+    board.write.parquet(scratch + "/selected")
+    selected = spark.read.parquet(scratch + "/selected").groupBy("page_id", "pos").agg(F.sum(F.col("Selected").cast("int")).alias("n"))
+    assert {r.n for r in selected.collect()} == {2}
+
+
 def test_publish_keeps_whole_runs(spark, scratch):
     root = scratch + "/published"
     assert publish.latest_run(spark, root) is None
