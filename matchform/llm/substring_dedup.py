@@ -133,12 +133,13 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = [(None, 0, 0) if text is None else _cut(text, found or [], width)
-               for text, found in zip(texts.to_pylist(), spans.to_pylist())]
-        kept, n, removed = zip(*out) if out else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64())],
-            ["text", "n_words", "n_removed"])
+        kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+        done = [pa.array([], kind)]
+        for part in bounded(pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])):
+            out = [(None, 0, 0) if text is None else _cut(text, found or [], width)
+                   for text, found in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
+            done.append(pa.StructArray.from_arrays([pa.array(v, t.type) for v, t in zip(zip(*out), kind)], fields=list(kind)))
+        return pa.concat_arrays(done)
 
     columns = [c for c in docs.columns if c not in ("text_key", "n_words", "n_removed")]
     joined = docs.join(spans, _KEY, "left").withColumn("cut", cut("text", "spans"))
