@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 _MARKS = ".,;:!?%&*$#)"
 _PROBE = ["Don't", "2nd,", "x", "(A)", "É", "--", "'s", "s'", "a.b", "#1!", "…", "ß"]
-MAX_WORDS = 300_000  # about 60 MB
+MAX_WORDS = 200_000  # about 40 MB
 
 
 class TextEncoder:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -45,6 +45,7 @@ def bounded(batch: pa.RecordBatch, column: int = 0, limit: int = SLICE_BYTES) ->
     for first, last in zip(cuts, cuts[1:]):
         if last > first:
             yield batch.slice(first, last - first)
+    pa.default_memory_pool().release_unused()  # Python workers live on and would keep it
 
 
 @lru_cache(maxsize=4)
@@ -62,7 +63,7 @@ def _mix(h: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``values[start:end]`` for each pair of ``starts`` and ``ends``."""
-    size = 1 << max(20, int(len(values)).bit_length())
+    size = 1 << max(19, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, size)[: len(values)], out=sums[1:])
     return _mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
