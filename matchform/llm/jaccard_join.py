@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from matchform.llm.components import connected_components
 from matchform.llm.words import bounded, span_hashes, split_words
@@ -28,6 +29,7 @@ from matchform.sources.checkpoints import broadcast_if_small, write_shared
 
 _FREQUENCY_BITS = 16
 _SKETCH = [f"s{k}" for k in range(16)]  # columns of a bitmap
+_LONG = 2048  # sets with more shingles have a second, larger bitmap
 _CENTRES = 16  # nodes of a large group that each member is compared with first
 
 
@@ -75,10 +77,30 @@ def _set_key(codes: np.ndarray) -> int:
     return int(span_hashes(codes, np.array([0]), np.array([len(codes)])).view(np.int64)[0])
 
 
-def _sketch(codes: np.ndarray) -> np.ndarray:
-    """1024 parity bits; two sketches differ in at most as many bits as the sets in elements."""
-    odd = np.bincount(codes & np.uint64(64 * len(_SKETCH) - 1), minlength=64 * len(_SKETCH)) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def _parity(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Parity bits of a set; two sets differ in at least as many elements as their bits do."""
+    odd = np.bincount(codes & np.uint64(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def _long_sketch(codes: np.ndarray) -> bytes | None:
+    """At least one parity bit for two elements, so that unrelated long sets differ in more bits than similar ones may."""
+    return _parity(codes, 1 << (len(codes) // 2).bit_length()).tobytes() if len(codes) > _LONG else None
+
+
+@F.arrow_udf(LongType())
+def _long_difference(x: pa.Array, y: pa.Array) -> pa.Array:
+    """Bits in which two long bitmaps differ, 0 if one is null; the larger is folded to the size of the smaller."""
+    out = []
+    for pair in zip(x, y):
+        if not (pair[0].is_valid and pair[1].is_valid):
+            out.append(0)
+            continue
+        maps = [np.frombuffer(v.as_buffer(), np.uint8) for v in pair]
+        size = min(map(len, maps))
+        a, b = (np.bitwise_xor.reduce(m.reshape(-1, size), axis=0) for m in maps)
+        out.append(int(np.bitwise_count(a ^ b).sum()))
+    return pa.array(out, pa.int64())
 
 
 def _enough(shared: Column, sizes: Column, percent: int) -> Column:
@@ -100,17 +122,30 @@ def _candidates(x: DataFrame, y: DataFrame, percent: int, more: Column) -> DataF
     return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+def _may_differ(bits: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets with ``sizes`` elements in total that differ in ``bits`` elements or more can reach the similarity."""
+    return bits * (100 + percent) <= sizes * (100 - percent)
+
+
 def _close(percent: int) -> Column:
     """Whether the bitmaps of ``x`` and ``y`` allow the similarity."""
     differ = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
-    return differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+    return _may_differ(differ, F.col("x.n") + F.col("y.n"), percent)
 
 
-def _similar(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, read: Callable[[pa.Array], list], percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets, read again from the texts in ``rows``, are similar enough."""
+def _similar(
+    pairs: DataFrame, rows: DataFrame, nodes: DataFrame, long: DataFrame, read: Callable[[pa.Array], list], percent: int,
+) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole sets, read again from the texts in ``rows``, are similar enough.
+
+    ``long`` has the larger bitmaps of long sets, which rule out most of their pairs before.
+    """
     found = pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
     found = write_shared(found.filter(_close(percent)).select(
-        "a", "b", F.col("x.first_id").alias("id_a"), F.col("y.first_id").alias("id_b")))
+        "a", "b", F.col("x.first_id").alias("id_a"), F.col("y.first_id").alias("id_b"), (F.col("x.n") + F.col("y.n")).alias("sizes")))
+    found = found.join(long.toDF("a", "map_a"), "a", "left").join(long.toDF("b", "map_b"), "b", "left")
+    found = found.withColumn("bits", _long_difference("map_a", "map_b")).filter(_may_differ(F.col("bits"), F.col("sizes"), percent))
+    found = write_shared(found.select("a", "b", "id_a", "id_b"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,21 +201,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 sets = read(part.column(0))
                 first = [s[: len(s) + 1 + (-percent * len(s)) // 100 if len(s) else 0].view(np.int64) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in first])]).astype(np.int32)
-                bits = np.stack([_sketch(s) for s in sets])
+                bits = np.stack([_parity(s, 64 * len(_SKETCH)).view(np.int64) for s in sets])
                 yield pa.RecordBatch.from_arrays([
                     part.column(1), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first))),
                     *[pa.array(bits[:, k]) for k in range(len(_SKETCH))],
-                ], ["doc_id", "n", "key", "prefix", *_SKETCH])
+                    pa.array([_long_sketch(s) for s in sets], pa.binary()),
+                ], ["doc_id", "n", "key", "prefix", *_SKETCH, "map"])
 
     rows = docs.select("text", F.col("doc_id").cast("bigint").alias("doc_id"))
     bits = ", ".join(f"{s} bigint" for s in _SKETCH)
-    found = write_shared(rows.mapInArrow(prefixes, f"doc_id bigint, n bigint, key bigint, prefix array<bigint>, {bits}"))
+    found = write_shared(rows.mapInArrow(prefixes, f"doc_id bigint, n bigint, key bigint, prefix array<bigint>, {bits}, map binary"))
     # documents with equal sets are one node, named by the set's hash
     filled = found.filter("key is not null").withColumnRenamed("key", "node")
     nodes = write_shared(filled.groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("n").alias("n"), *[F.min(s).alias(s) for s in _SKETCH]))
+    # of equal sets one row is taken before the bitmaps move
+    long = filled.filter("map is not null").select("node", F.col("doc_id").alias("first_id"), "map")
+    long = write_shared(long.join(nodes.select("node", "first_id"), ["node", "first_id"]).select("node", "map").dropDuplicates(["node"]))
 
     tokens = filled.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     # tables that are joined on keys with very many rows are written first, so that Spark can split those rows
@@ -190,7 +229,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     groups = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("members"), F.min(order).alias("c")).filter("members > 1")
     groups = write_shared(groups.select("token", "members", "c.node", "c.n", "c.pos"))
     tried = write_shared(_candidates(tokens, groups, percent, F.lit(True)))
-    links = write_shared(_similar(tried, rows, nodes, read, percent))
+    links = write_shared(_similar(tried, rows, nodes, long, read, percent))
 
     # groups of two are done; in others, nodes that are not yet connected are compared if their sizes allow it
     parts = connected_components(links)
@@ -205,7 +244,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     classed = write_shared(classed.join(nodes.select("node", *_SKETCH), "node"))
     rest = _candidates(classed, classed, percent, (F.col("x.part") < F.col("y.part")) & _close(percent))
     rest = write_shared(rest.join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_similar(rest, rows, nodes, read, percent))
+    links = links.union(_similar(rest, rows, nodes, long, read, percent))
 
     # components are named by set hashes so far
     named = nodes.select("node", "first_id").join(connected_components(links), "node", "left")

@@ -81,6 +81,21 @@ def test_similar_groups(docs, texts, width, percent):
     assert got == {k: (len(sets[k]), group[k]) for k in texts}
 
 
+def test_similar_groups_of_long_texts(spark):
+    """Made-up texts of several thousand words, on both sides of the similarity and of bitmap sizes."""
+    rng = random.Random(11)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(30_000)]
+    texts = {
+        1: words[:4600], 2: words[:4000], 3: words[:3350],  # 1-2 and 2-3 are above 80 %, only 1-2 is above 85 %
+        4: words[10_000:14_600], 5: words[10_000:13_600],  # 78 %
+        6: words[20_000:24_000], 7: words[20_000:22_000] + ["new"] + words[22_000:24_200], 8: words[24_000:28_000],
+    }
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id bigint, text string")
+    for percent, groups in ((85, [1, 1, 3, 4, 5, 6, 6, 8]), (80, [1, 1, 1, 4, 5, 6, 6, 8])):
+        got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, 4, percent).collect()}
+        assert got == dict(zip(texts, groups))
+
+
 def test_benchmark_items_are_found(spark, docs, texts):
     words = (texts[4] or "").split()
     changed = [w for k, w in enumerate(words[:40]) if k % 9]
