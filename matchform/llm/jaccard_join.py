@@ -9,7 +9,7 @@ rest is verified once per pair on the whole sets.
 Equal sets are one node. Near copies can share a prefix shingle in very large
 groups, so not all their pairs are formed: first each node is compared with a
 few chosen nodes of its groups; after that only pairs of nodes that are still
-in different components are.
+in different components are compared.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from matchform.llm.components import connected_components
 from matchform.llm.words import bounded, span_hashes, split_words
 from matchform.sources.checkpoints import broadcast_if_small, write_shared
 
-_FREQUENCY_BITS = 16
+_FREQUENCY_BITS = 22
+_BLOCK = 4096  # frequencies that move in one row
 _SKETCH = [f"s{k}" for k in range(16)]  # columns of a bitmap
 _LONG = 2048  # sets with more shingles have a second, larger bitmap
 _CENTRES = 16  # nodes of a large group that each member is compared with first
@@ -44,23 +45,34 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(words.hashes, starts, ends), bounds
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur in ``docs``, by the first 16 bits of their hash."""
+def frequency_classes(docs: DataFrame, width: int) -> np.ndarray:
+    """How often shingles occur in ``docs``, in steps of 9 %, by the first 22 bits of their hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << _FREQUENCY_BITS, np.int64)
+        total = np.zeros(1 << _FREQUENCY_BITS, np.uint32)
         for batch in batches:
             for part in bounded(batch):
                 hashes, _ = _shingles(part.column(0), width)
-                total += np.bincount(hashes >> np.uint64(64 - _FREQUENCY_BITS), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
+                np.add.at(total, hashes >> np.uint64(64 - _FREQUENCY_BITS), 1)
+        blocks = total.reshape(-1, _BLOCK)
+        at = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array([blocks[k].tobytes() for k in at], pa.binary())], ["block", "n"])
 
-    out = np.ones(1 << _FREQUENCY_BITS, np.int64)
-    counts = docs.select("text").mapInArrow(count, "bucket bigint, n bigint")
-    found = counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    out[found.column(0).to_numpy()] += found.column(1).to_numpy()
-    return out
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, n in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total.setdefault(block, np.zeros(_BLOCK, np.int64))
+                total[block] += np.frombuffer(n.as_buffer(), np.uint32)
+        classes = [np.floor(8 * np.log2(np.maximum(n, 1))).astype(np.uint16).tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(classes, pa.binary())], ["block", "n"])
+
+    out = np.zeros(((1 << _FREQUENCY_BITS) // _BLOCK, _BLOCK), np.uint16)
+    schema = "block bigint, n binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
+    for block, classes in zip(found.column(0).to_pylist(), found.column(1)):
+        out[block] = np.frombuffer(classes.as_buffer(), np.uint16)
+    return out.ravel()
 
 
 def _sets(texts: pa.Array, width: int, classes: np.ndarray) -> Iterator[np.ndarray]:
@@ -68,7 +80,7 @@ def _sets(texts: pa.Array, width: int, classes: np.ndarray) -> Iterator[np.ndarr
     hashes, bounds = _shingles(texts, width)
     bucket = hashes >> np.uint64(64 - _FREQUENCY_BITS)
     # 9 bits of frequency (in steps of 9 %), then 54 bits of the hash
-    codes = (classes[bucket] << np.uint64(54)) | (hashes & np.uint64((1 << 54) - 1))
+    codes = (classes[bucket].astype(np.uint64) << np.uint64(54)) | (hashes & np.uint64((1 << 54) - 1))
     for first, last in zip(bounds, bounds[1:]):
         yield np.unique(codes[first:last])
 
@@ -189,8 +201,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     another row has the same set. Other columns are ignored. Words, shingles
     and sets are compared by 54- to 64-bit hashes.
     """
-    classes = np.floor(8 * np.log2(shingle_frequencies(docs, width))).astype(np.uint64)
-    shared_classes = docs.sparkSession.sparkContext.broadcast(classes)  # 65,536 numbers
+    shared_classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs, width))  # 8 MB at any size
 
     def read(texts: pa.Array) -> list[np.ndarray]:
         return list(_sets(texts, width, shared_classes.value))
@@ -232,18 +243,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     links = write_shared(_similar(tried, rows, nodes, long, read, percent))
 
     # groups of two are done; in others, nodes that are not yet connected are compared if their sizes allow it
-    parts = connected_components(links)
     larger = write_shared(groups.filter("members > 2").select("token"))
     size_class = F.floor(F.log("n") / math.log(100 / percent))
-    classed = tokens.join(larger, "token").join(parts, "node", "left").select(
-        "node", "n", "pos", F.coalesce("component", "node").alias("part"), "token",
-        F.explode(F.array(size_class, size_class + 1)).alias("size"))
-    classed = write_shared(classed.withColumn("token", F.xxhash64("token", "size")).drop("size"))
-    apart = classed.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
-    classed = classed.join(write_shared(apart.select("token")), "token")
-    classed = write_shared(classed.join(nodes.select("node", *_SKETCH), "node"))
-    rest = _candidates(classed, classed, percent, (F.col("x.part") < F.col("y.part")) & _close(percent))
-    rest = write_shared(rest.join(tried, ["a", "b"], "left_anti"))
+    sized = tokens.join(larger, "token").withColumn("size", F.explode(F.array(size_class, size_class + 1)))
+    sized = write_shared(sized.select("node", "n", "pos", F.xxhash64("token", "size").alias("token")))
+
+    def apart(links: DataFrame) -> DataFrame:
+        parts = sized.join(connected_components(links), "node", "left")
+        parts = write_shared(parts.select(*sized.columns, F.coalesce("component", "node").alias("part")))
+        mixed = parts.groupBy("token").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
+        return write_shared(parts.join(write_shared(mixed.select("token")), "token"))
+
+    # large components are joined by comparing each node with one of the first and one of the last in its group
+    parts = apart(links)
+    order = F.struct("part", F.xxhash64("node", F.pmod("token", F.lit(_CENTRES))), "node", "n", "pos")
+    ends = parts.groupBy("token").agg(F.array(F.min(order), F.max(order)).alias("ends"))
+    ends = write_shared(ends.select("token", F.inline("ends")).select("token", "part", "node", "n", "pos"))
+    more = write_shared(_candidates(parts, ends, percent, F.col("x.part") != F.col("y.part")).join(tried, ["a", "b"], "left_anti"))
+    links = write_shared(links.union(_similar(more, rows, nodes, long, read, percent)))
+
+    parts = write_shared(apart(links).join(nodes.select("node", *_SKETCH), "node"))
+    rest = _candidates(parts, parts, percent, (F.col("x.part") < F.col("y.part")) & _close(percent))
+    rest = write_shared(rest.join(tried.union(more), ["a", "b"], "left_anti"))
     links = links.union(_similar(rest, rows, nodes, long, read, percent))
 
     # components are named by set hashes so far
