@@ -138,21 +138,27 @@ def fixture_pairs(resolved: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
+def prediction_columns() -> list[Column]:
+    """The match-total predictions from both teams' rates in the structs ``h`` and ``a``."""
+    h, a = F.col("h"), F.col("a")
+    return [
+        (((h[own] + h[against]) + (a[own] + a[against])) / F.lit(2.0)).alias(name)
+        for name, own, against in PREDICTIONS
+    ]
+
+
 def rated_columns() -> list[Column]:
     """Rated-fixture columns from a row of ``fixture_pairs``."""
     h, a = F.col("h"), F.col("a")
     diff = round2(F.abs(h["Rating"] - a["Rating"]))
     n = h["n_teams"]
     chart = F.when(n == 1, F.lit(0.0)).otherwise(round2(diff / (n - 1) * F.lit(100.0)))
-    cols = [
+    return [
         "page_id", "pos", "League", "Match_Date", "Kick_Off",
         F.col("Home_Canonical").alias("Home_Team"), F.col("Away_Canonical").alias("Away_Team"),
         h["Rating"].alias("Home_Rank"), a["Rating"].alias("Away_Rank"),
-        diff.alias("Rank_Diff"), chart.alias("Rank_Diff_Chart"),
+        diff.alias("Rank_Diff"), chart.alias("Rank_Diff_Chart"), *prediction_columns(),
     ]
-    for name, own, against in PREDICTIONS:
-        cols.append((((h[own] + h[against]) + (a[own] + a[against])) / F.lit(2.0)).alias(name))
-    return cols
 
 
 def rate_fixtures(resolved: DataFrame, named: DataFrame) -> DataFrame:
@@ -201,33 +207,36 @@ def sort_fixtures(rated: DataFrame, sortby: str | None = "Match_Date") -> DataFr
     return with_ordinal(rated, sort_order(sortby))
 
 
-def fixture_board(rated: DataFrame) -> DataFrame:
-    """Every rated fixture with its favoured side, numbered in date and kick-off order."""
+def fixture_board(rated: DataFrame, sortby: str | None = "Match_Date") -> DataFrame:
+    """Every rated fixture with its favoured side, numbered in the chosen order."""
     board = rated.select(*RATED_FIXTURE_COLUMNS, favoured_column())
-    return with_ordinal(board, sort_order("Match_Date"))
+    return with_ordinal(board, sort_order(sortby))
 
 
-def compare_teams(pairs: DataFrame) -> DataFrame:
-    """Thirteen form metrics of both teams, one row per fixture and metric."""
-    rows = [
+def comparison_array() -> Column:
+    """Thirteen form metrics of the teams in the structs ``h`` and ``a``, in display order."""
+    return F.array(*[
         F.struct(
             F.lit(m).alias("metric"), F.lit(i).alias("metric_no"),
             F.col("h")[m].cast("double").alias("Home_Value"),
             F.col("a")[m].cast("double").alias("Away_Value"),
         )
         for i, m in enumerate(COMPARISON_METRICS, start=1)
-    ]
-    return pairs.select("page_id", "pos", F.inline(F.array(*rows)))
+    ])
 
 
-def match_tips(rated: DataFrame) -> DataFrame:
+def compare_teams(pairs: DataFrame) -> DataFrame:
+    """Thirteen form metrics of both teams, one row per fixture and metric."""
+    return pairs.select("page_id", "pos", F.inline(comparison_array()))
+
+
+def tip_columns() -> list[Column]:
     """Whole-number forecasts: the predictions truncated toward zero."""
-    return rated.select(
-        "page_id", "pos",
-        F.col("Predicted_Shots_On_Target").cast("int").alias("Tip_Shots_On_Target"),
-        F.col("Predicted_Cards").cast("int").alias("Tip_Cards"),
-        F.col("Predicted_Corners").cast("int").alias("Tip_Corners"),
-    )
+    return [F.col(f"Predicted_{t}").cast("int").alias(f"Tip_{t}") for t in ("Shots_On_Target", "Cards", "Corners")]
+
+
+def match_tips(rated: DataFrame) -> DataFrame:
+    return rated.select("page_id", "pos", *tip_columns())
 
 
 def _flagged(rated: DataFrame, named: DataFrame) -> DataFrame:
@@ -266,35 +275,68 @@ def preview_recent_results(rated: DataFrame, team_rows: DataFrame) -> DataFrame:
     return sides.join(recent, "Team").drop("Team")
 
 
-def match_preview(rated: DataFrame, pairs: DataFrame, named: DataFrame, team_rows: DataFrame) -> DataFrame:
+def _recent_arrays(team_rows: DataFrame, *first: str) -> DataFrame:
+    """Each team's recent results, newest first, as one array of structs that begin with ``first``."""
+    recent = recent_rows(team_rows).select(
+        "Team", "ordinal",
+        F.struct(*first, "match_id", "Date", *scoreline_columns(), badge_column(), *total_columns()).alias("row"),
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("ordinal", "row")))
+    return recent.groupBy("Team").agg(F.transform(ordered, lambda x: x["row"]).alias("recent"))
+
+
+def match_preview(pairs: DataFrame, named: DataFrame, team_rows: DataFrame) -> DataFrame:
     """One row per rated fixture holding every panel of its preview.
 
     Standings of its league with both teams flagged, both teams' recent
     results, the thirteen-metric comparison and the tips, as arrays ordered
-    for display. Each array is bounded by a league's size, the recent-results
-    limit or the metric count.
+    for display. The standings are gathered once per league and the results
+    once per team, then joined to the fixtures; each array is bounded by a
+    league's size, the recent-results limit or the metric count.
     """
-    keys = ["page_id", "pos"]
-    table = _flagged(rated, named).groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("team_pos", "Team", "PTS", "Rating", "Selected"))).alias("standings")
-    )
-    recent = preview_recent_results(rated, team_rows)
-    recent_cols = [c for c in recent.columns if c not in ("page_id", "pos", "side", "ordinal")]
-    home_recent = recent.filter(F.col("side") == "Home").groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", *recent_cols))).alias("home_recent")
-    )
-    away_recent = recent.filter(F.col("side") == "Away").groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", *recent_cols))).alias("away_recent")
-    )
-    comparison = compare_teams(pairs).groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("metric_no", "metric", "Home_Value", "Away_Value"))).alias("comparison")
-    )
+    rows = F.struct(F.col("POS").alias("team_pos"), "Team", "PTS", "Rating")
+    tables = named.groupBy("League").agg(F.array_sort(F.collect_list(rows)).alias("table"))
+    recent = _recent_arrays(team_rows, "ordinal")
+    fixtures = pairs.select(*rated_columns(), comparison_array().alias("comparison"))
+    standings = F.transform("table", lambda row: row.withField(
+        "Selected", (row["Team"] == F.col("Home_Team")) | (row["Team"] == F.col("Away_Team"))))
     return (
-        rated.select(*keys, "League", "Match_Date", "Kick_Off", "Home_Team", "Away_Team")
-        .join(match_tips(rated), keys)
-        .join(table, keys, "left")
-        .join(home_recent, keys, "left")
-        .join(away_recent, keys, "left")
-        .join(comparison, keys, "left")
+        fixtures.join(tables, "League")
+        .join(recent.toDF("Home_Team", "home_recent"), "Home_Team", "left")
+        .join(recent.toDF("Away_Team", "away_recent"), "Away_Team", "left")
+        .select("page_id", "pos", "League", "Match_Date", "Kick_Off", "Home_Team", "Away_Team", *tip_columns(),
+                standings.alias("standings"), "home_recent", "away_recent", "comparison")
     )
 
+
+_PANEL = ["Team", "P", "W", "D", "L", "F", "A", "GD", "PTS", "Rating", "SH_PG", "SHT_PG", "C_PG", "YC_PG"]
+
+
+def _panel(table: DataFrame, home: str, away: str, name: str) -> DataFrame:
+    """Each division's standings as one array, best first, with the two teams marked."""
+    order = [(-F.col(c)).alias(f"_{c}") for c in ("PTS", "GD", "F")]
+    row = F.struct(*_PANEL, F.coalesce(F.col("Team").isin(home, away), F.lit(False)).alias("Selected"))
+    ordered = F.array_sort(F.collect_list(F.struct(*order, "POS", row.alias("row"))))
+    sides = [F.max(F.when(F.col("Team") == F.lit(team), F.struct("Team", *_METRICS))).alias(side)
+             for side, team in (("h", home), ("a", away))]
+    return table.groupBy("Div").agg(F.transform(ordered, lambda x: x["row"]).alias(name), *sides)
+
+
+_METRICS = sorted({*COMPARISON_METRICS, *[rate for _, own, against in PREDICTIONS for rate in (own, against)]})
+
+
+def fixture_preview(form: DataFrame, season: DataFrame, team_rows: DataFrame, home: str, away: str) -> DataFrame:
+    """The preview of one pairing, per division whose form table holds both teams.
+
+    ``form`` and ``season`` are the league tables of the divisions to look in,
+    ``team_rows`` the form rows of all divisions. The pairing need not be an
+    upcoming fixture.
+    """
+    recent = _recent_arrays(team_rows.filter(F.col("Team").isin(home, away)))
+    found = _panel(form, home, away, "Form").filter("h is not null and a is not null")
+    found = found.join(_panel(season, home, away, "Season").select("Div", "Season"), "Div")
+    found = found.select("*", F.col("h.Team").alias("home"), F.col("a.Team").alias("away"), *prediction_columns())
+    found = found.join(recent.toDF("home", "Home_Results"), "home").join(recent.toDF("away", "Away_Results"), "away")
+    comparison = F.transform(comparison_array(), lambda x: x.dropFields("metric_no"))
+    return found.select("Div", F.col("Form")[0]["P"].alias("Form_Games"), "Form", "Season", "Home_Results",
+                        "Away_Results", comparison.alias("Comparison"), *tip_columns())

@@ -118,3 +118,19 @@ def season_league_tables(rows: DataFrame) -> DataFrame:
 def totals_table(rows: DataFrame) -> DataFrame:
     """Totals only, in published order."""
     return team_totals(rows).select("Div", "Team", *TOTAL_COLUMNS, "TABLE_GAMES")
+
+
+def tier_table(table: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The league table with each team's position and rating among all teams of its tier.
+
+    Positions and ratings within the division stay as they are. Divisions not
+    listed in ``leagues`` are dropped.
+    """
+    known = leagues.select("Div", "League", "Country", "Tier").distinct()
+    # kept apart, so that the ranks within the tier can have the usual names
+    rows = table.join(known, "Div").select(F.struct(*table.columns, "League", "Country", "Tier").alias("row"))
+    rows = rows.select("row", *[F.col(f"row.{c}") for c in table.columns if not c.endswith("_Rank")], "row.Tier")
+    order = Window.partitionBy("Tier").orderBy(
+        *[F.col(c).desc() for c in ("PTS", "GD", "F", "Team", "P")], F.col("Div").asc())
+    ranked = rows.select("row", F.row_number().over(order).cast("int").alias("Tier_POS"), *rank_columns(("Tier",)))
+    return ranked.select("row", "Tier_POS", rating_column().alias("Tier_Rating")).select("row.*", "Tier_POS", "Tier_Rating")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from matchform.functions.dates import display_date, parse_day_first
 from matchform.functions.text import utrim
@@ -41,6 +42,12 @@ def outcome_flags(points: Column) -> list[Column]:
     ]
 
 
+def match_date(matches: DataFrame) -> Column:
+    """The match date: ``Date`` itself where it is typed, else its day-first text parsed."""
+    typed = isinstance(matches.schema["Date"].dataType, DateType)
+    return F.col("Date") if typed else parse_day_first(F.col("Date"))
+
+
 def _prepared(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per-match values both sides share, computed once: trimmed names, parsed date."""
     stats = [c for _, h, a in STAT_PAIRS for c in (h, a)]
@@ -48,7 +55,7 @@ def _prepared(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "match_id", "Div", "Time", "FTR", *stats, *carry,
         utrim(F.col("HomeTeam")).alias("_home"),
         utrim(F.col("AwayTeam")).alias("_away"),
-        parse_day_first(F.col("Date")).alias("_date"),
+        match_date(matches).alias("_date"),
     )
 
 

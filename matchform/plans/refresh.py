@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchform.functions.text import utrim
 from matchform.operators import fixtures, standings, team_rows
-from matchform.schema import FORM_GAMES, SEASON_GAMES, TEAM_ROW_COLUMNS
-from matchform.sources import publish
-from matchform.sources.tables import read_leagues, read_pages, read_results
+from matchform.schema import FORM_GAMES, LEAGUE_TABLE_COLUMNS, SEASON_GAMES, TEAM_ROW_COLUMNS
+from matchform.sources import feeds, publish
+from matchform.sources.tables import read_feed_files, read_leagues, read_pages, read_results
 
 OUTPUT_TABLES = ("fixtures", "form_results", "form_table", "season_results", "season_table")
 
@@ -71,6 +72,36 @@ def refresh_outputs(spark: SparkSession, base: str, out_root: str | None = None)
     return out
 
 
+def league_tables_from_files(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Form and season tables of every downloaded results file, each file a league's season of its own.
+
+    Team rows and tables of both windows and the malformed lines are published
+    together; returned are the tables, read back from what was written.
+    """
+    root = f"{publish.output_root(spark, out_root)}/files"
+    run = publish.new_run_id()
+    files = read_feed_files(spark, base)
+    keys = ("file_path", "Div", "Team")
+    # a line is a match of its own, even if another line repeats it
+    matches = feeds.load_result_files(files).withColumnRenamed("line_no", "match_id")
+    rows = team_rows.team_rows(matches, carry=("file_path",))
+    rows = rows.filter((utrim(F.col("Div")) != "") & (F.col("Team") != ""))
+    latest = team_rows.latest_rows(rows, SEASON_GAMES, keys)
+    windows = F.array(F.lit(SEASON_GAMES), F.lit(FORM_GAMES))
+    windows = F.filter(windows, lambda n: F.col("recency") <= n)
+    tagged = latest.select("file_path", *TEAM_ROW_COLUMNS, F.explode(windows.cast("array<string>")).alias("Table_Games"))
+    written = publish.write_table(root, run, "team_results", tagged)
+    tables = [
+        standings.rate_table(written.filter(F.col("Table_Games") == str(n)), keys)
+        for n in (FORM_GAMES, SEASON_GAMES)
+    ]
+    both = tables[0].unionByName(tables[1]).select("file_path", *LEAGUE_TABLE_COLUMNS)
+    out = publish.write_table(root, run, "league_tables", both)
+    publish.write_table(root, run, "quarantined_lines", feeds.quarantined_lines(files))
+    publish.commit(spark, root, run, ["team_results", "league_tables", "quarantined_lines"])
+    return out
+
+
 def read_outputs(spark: SparkSession, out_root: str | None = None) -> dict[str, DataFrame]:
     """The five tables of the newest published refresh."""
     root = f"{publish.output_root(spark, out_root)}/dashboard"

@@ -6,16 +6,21 @@ dashboard's sample choices.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchform.operators import reports, standings, team_rows
+from matchform.operators import forecasts, names, reports, standings, team_rows
+from matchform.operators.fixtures import extract_fixtures
 from matchform.plans import names as name_jobs
 from matchform.plans import tables as table_jobs
 from matchform.schema import FORM_GAMES, SEASON_GAMES
 from matchform.sources.checkpoints import materialize
-from matchform.sources.tables import read_leagues, read_results
+from matchform.sources.tables import read_aliases, read_leagues, read_pages, read_results
 
 SAMPLE_TEAM = "Upper Radhurst United"
+SAMPLE_OPPONENT = "South Falton City"
 SAMPLE_LEAGUE = "Norland Premier Division"
 
 
@@ -86,10 +91,41 @@ def favoured_side(spark: SparkSession, base: str) -> DataFrame:
     return reports.favoured_side(rate_fixtures(spark, base))
 
 
+class Board(NamedTuple):
+    """A fixture board with the complete choices of its league and date filters."""
+
+    rows: DataFrame
+    leagues: DataFrame
+    dates: DataFrame
+
+
+def _rated(spark: SparkSession, base: str, fixtures: DataFrame) -> DataFrame:
+    resolved = names.resolve_aliases(fixtures, read_aliases(spark, base))
+    return materialize(reports.fixture_pairs(resolved, _shared_named(spark, base))).select(*reports.rated_columns())
+
+
+def board_with_choices(
+    spark: SparkSession, base: str, league: str | None = None, date: str | None = None,
+    sortby: str | None = None, year_rule: str = "season",
+) -> Board:
+    """The board for the chosen league, date and order, with the choices for both filters.
+
+    The pages are read once. Fixtures are filtered before they are resolved
+    and rated; the choices are those of all fixtures.
+    """
+    reports.sort_order(sortby)  # an unknown order fails before any work
+    fixtures = materialize(extract_fixtures(read_pages(spark, base), read_leagues(spark, base), year_rule))
+    rated = _rated(spark, base, reports.filter_fixtures(fixtures, league, date))
+    return Board(reports.fixture_board(rated, sortby), fixtures.select("League").distinct(),
+                 fixtures.select("Match_Date").distinct())
+
+
 def filter_fixtures(
     spark: SparkSession, base: str, league: str | None = SAMPLE_LEAGUE, date: str | None = None
 ) -> DataFrame:
-    return reports.filter_fixtures(rate_fixtures(spark, base), league, date)
+    """Rated fixtures of one league and date; others are left out before they are rated."""
+    fixtures = extract_fixtures(read_pages(spark, base), read_leagues(spark, base))
+    return _rated(spark, base, reports.filter_fixtures(fixtures, league, date))
 
 
 def sort_fixtures(spark: SparkSession, base: str, sortby: str | None = "Match_Date") -> DataFrame:
@@ -97,22 +133,36 @@ def sort_fixtures(spark: SparkSession, base: str, sortby: str | None = "Match_Da
 
 
 def fixture_board(spark: SparkSession, base: str) -> DataFrame:
-    """The board: rated fixtures with the favoured side, in date and kick-off order.
+    """Every rated fixture in date and kick-off order; ``board_with_choices`` also gives the filter choices."""
+    return board_with_choices(spark, base).rows
 
-    Its league and date choices are ``plans.fixtures.fixture_leagues`` and
-    ``plans.fixtures.fixture_dates``; ``fixture_board_with_choices`` returns all three.
-    """
-    return reports.fixture_board(rate_fixtures(spark, base))
 
+def fixture_board_nearest(spark: SparkSession, base: str) -> DataFrame:
+    """The board with each fixture dated in the year nearest to the day its page was fetched."""
+    return board_with_choices(spark, base, year_rule="nearest").rows
 
-def fixture_board_with_choices(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The board together with its league choices and date choices."""
-    from matchform.plans import fixtures as fixture_jobs
-    return (
-        fixture_board(spark, base),
-        fixture_jobs.fixture_leagues(spark, base),
-        fixture_jobs.fixture_dates(spark, base),
-    )
+
+def fixture_board_selection(
+    spark: SparkSession, base: str, league: str | None = SAMPLE_LEAGUE, date: str | None = None,
+    sortby: str | None = "Rank_Diff",
+) -> DataFrame:
+    """The board of one league, widest rating gap first."""
+    return board_with_choices(spark, base, league, date, sortby).rows
+
+
+def head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    """Every rated fixture with the record of its two teams' meetings."""
+    return forecasts.head_to_head(rate_fixtures(spark, base), read_results(spark, base))
+
+
+def pre_match_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """What the board would have shown for every past match, beside its result."""
+    return forecasts.pre_match_forecasts(read_results(spark, base))
+
+
+def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """How ratings and predictions did on past matches, per division and season."""
+    return forecasts.forecast_accuracy(pre_match_forecasts(spark, base))
 
 
 def compare_teams(spark: SparkSession, base: str) -> DataFrame:
@@ -138,6 +188,15 @@ def preview_recent_results(spark: SparkSession, base: str) -> DataFrame:
 def match_preview(spark: SparkSession, base: str) -> DataFrame:
     """Every rated fixture with standings, recent results, comparison and tips."""
     named = _shared_named(spark, base)
-    pairs = _pairs(spark, base, named)
-    rated = pairs.select(*reports.rated_columns())
-    return reports.match_preview(rated, pairs, named, materialize(_form_rows(spark, base)))
+    return reports.match_preview(_pairs(spark, base, named), named, materialize(_form_rows(spark, base)))
+
+
+def fixture_preview(
+    spark: SparkSession, base: str, league: str = SAMPLE_LEAGUE, home: str = SAMPLE_TEAM, away: str = SAMPLE_OPPONENT
+) -> DataFrame:
+    """The preview of one chosen pairing in a league, on a fixtures page or not."""
+    results = read_results(spark, base)
+    divisions = read_leagues(spark, base).filter(F.col("League") == F.lit(league)).select("Div")
+    own = results.join(divisions, "Div", "left_semi")
+    form, season = (standings.league_table(team_rows.team_results(own, n)) for n in (FORM_GAMES, SEASON_GAMES))
+    return reports.fixture_preview(form, season, _form_rows(spark, base), home, away)

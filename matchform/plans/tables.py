@@ -15,7 +15,7 @@ from matchform.schema import PERCENTAGES as _PERCENTAGES
 from matchform.schema import RATES as _RATES
 from matchform.schema import RANK_HIGHER_BETTER, RANK_LOWER_BETTER
 from matchform.schema import TOTALS as _TOTALS
-from matchform.sources.tables import read_results
+from matchform.sources.tables import read_leagues, read_results
 
 
 def match_team_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -69,6 +69,12 @@ def form_table(spark: SparkSession, base: str) -> DataFrame:
     return league_table(spark, base, FORM_GAMES)
 
 
+def form_table_by_tier(spark: SparkSession, base: str, tier: int | None = None) -> DataFrame:
+    """Form tables with position and rating over the whole tier, across countries; ``tier`` picks one."""
+    table = standings.tier_table(form_table(spark, base), read_leagues(spark, base))
+    return table if tier is None else table.filter(F.col("Tier") == F.lit(tier))
+
+
 def season_table(spark: SparkSession, base: str) -> DataFrame:
     """Rated table over each team's latest fifty games."""
     return league_table(spark, base, SEASON_GAMES)

@@ -76,7 +76,7 @@ def _lines_table(feeds: DataFrame) -> DataFrame:
 def feed_headers(feeds: DataFrame) -> DataFrame:
     """Per path: latest fetch time, byte-order mark, header names and data line count."""
     files = _lines_table(feeds)
-    data = F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda s: F.trim(s) != "")
+    data = F.filter("lines", lambda s, i: (i > 0) & (F.trim(s) != ""))
     return files.select(
         "file_path", F.col("fetched_at").cast("timestamp").alias("fetched_at"), "has_bom", "columns",
         F.when(F.col("empty"), F.lit(0)).otherwise(F.size(data)).cast("int").alias("data_lines"),
