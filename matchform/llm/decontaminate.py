@@ -1,4 +1,4 @@
-"""Finding benchmark passages in documents by latent semantic retrieval.
+"""Finding benchmark passages in documents by latent semantic retrieval and shared runs of words.
 
 Benchmark items are cut into short passages, weighted by term frequency and
 inverse corpus frequency, and a randomised singular value decomposition of
@@ -7,6 +7,12 @@ overlapping windows, windows with a high cosine to a benchmark passage are
 candidates, and the longest common subsequence of words decides, so changed,
 added or missing words do not hide an item. Items with an answer also need the
 answer's words.
+
+Retrieval in a space of few dimensions can miss short items, and more so the
+larger the benchmark is. So every item is also cut into one part more than the
+words it may lack: however those changes fall, one part is left whole, and the
+places that have such a part are compared too. No item that is copied word for
+word, or with no more changes than that, depends on the latent space.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.words import Words, bounded, split_words
+from matchform.llm.words import Words, bounded, span_hashes, split_words, window_hashes
 
 TERM_BITS = 16
 STEP = 32  # words; windows are two steps long, benchmark passages at most one
@@ -29,6 +35,8 @@ COMMON_SHARE = 1 / 200  # terms that make up more of the corpus carry no weight
 MIN_COSINE = 0.4
 MIN_PART = 0.5  # of a benchmark passage's latent length that a window must reach in its direction
 BLOCK_ITEMS = 20_000  # benchmark items that are broadcast at a time
+RUN_WORDS = 8  # of a part that are looked up at most
+RUN_BITS = 20
 
 
 class Item(NamedTuple):
@@ -37,6 +45,16 @@ class Item(NamedTuple):
     item_id: int
     words: list[int]
     answer: list[int]
+    changes: int  # words that a copy may lack
+
+
+class Runs(NamedTuple):
+    """Runs of one number of words from the items, in the order of their hashes."""
+
+    hashes: np.ndarray
+    seen: np.ndarray  # whether any hash begins with these RUN_BITS bits
+    owner: np.ndarray  # the item of each run
+    offset: np.ndarray  # and its first word there
 
 
 class Index(NamedTuple):
@@ -48,6 +66,7 @@ class Index(NamedTuple):
     lengths: np.ndarray  # their lengths before
     owner: np.ndarray  # the item of each passage
     items: list[Item]
+    runs: dict[int, Runs]  # by number of words
 
 
 def _words(texts: pa.Array) -> Words:
@@ -135,7 +154,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(size > 0, size, 1)
 
 
-def _index(rows: pa.Table, terms: np.ndarray, directions: np.ndarray, weights: np.ndarray) -> Index:
+def _runs(items: list[Item]) -> dict[int, Runs]:
+    """The first words of each item's parts, of which a copy with ``changes`` changed words keeps one."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for k, item in enumerate(items):
+        parts = item.changes + 1
+        width = min(RUN_WORDS, len(item.words) // parts)
+        found.setdefault(width, []).extend((k, len(item.words) * part // parts) for part in range(parts))
+    words = np.array([w for item in items for w in item.words], np.uint64)
+    begins = np.cumsum([0, *(len(item.words) for item in items)])
+    out = {}
+    for width, places in found.items():
+        owner, offset = np.array(places).T
+        first = begins[owner] + offset
+        hashes = span_hashes(words, first, first + width)
+        order = np.argsort(hashes, kind="stable")
+        seen = np.zeros(1 << RUN_BITS, bool)
+        seen[hashes >> np.uint64(64 - RUN_BITS)] = True
+        out[width] = Runs(hashes[order], seen, owner[order], offset[order])
+    return out
+
+
+def _index(rows: pa.Table, terms: np.ndarray, directions: np.ndarray, weights: np.ndarray, min_overlap: float) -> Index:
     row = np.full(1 << TERM_BITS, -1)
     row[terms] = np.where(weights[terms] > 0, np.arange(len(terms)), -1)
     vectors = (directions * weights[terms][:, None]).astype(np.float32)
@@ -145,13 +185,15 @@ def _index(rows: pa.Table, terms: np.ndarray, directions: np.ndarray, weights: n
         own = texts.hashes[texts.bounds[k] : texts.bounds[k + 1]]
         if not len(own):
             continue
-        items.append(Item(item_id, own.tolist(), answers.hashes[answers.bounds[k] : answers.bounds[k + 1]].tolist()))
+        answer = answers.hashes[answers.bounds[k] : answers.bounds[k + 1]].tolist()
+        changes = sum(n / len(own) >= min_overlap for n in range(1, len(own)))
+        items.append(Item(item_id, own.tolist(), answer, changes))
         for a, b in _passages(len(own)):
             known = row[_terms(own[a:b])]
             passages.append(vectors[known[known >= 0]].sum(axis=0))
             owner.append(len(items) - 1)
     latent = np.array(passages, np.float32).reshape(-1, RANK)
-    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items)
+    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items, _runs(items))
 
 
 def common_subsequence(x: list[int], y: list[int]) -> int:
@@ -194,6 +236,21 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterato
             yield text[window], (window - first_step[text[window]]) * STEP, passage
 
 
+def _shared_runs(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterator[tuple[int, int, int]]:
+    """Text, item and the word where the item would begin, for every place that has a run of an item."""
+    for width, runs in index.runs.items():
+        windows = window_hashes(hashes, width)
+        at = np.flatnonzero(runs.seen[windows >> np.uint64(64 - RUN_BITS)])
+        text = np.searchsorted(bounds, at, "right") - 1
+        inside = at + width <= bounds[text + 1]
+        at, text = at[inside], text[inside]
+        first, last = (np.searchsorted(runs.hashes, windows[at], side) for side in ("left", "right"))
+        n = last - first
+        run = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        places = np.stack([np.repeat(text, n), runs.owner[run], np.repeat(at - bounds[text], n) - runs.offset[run]])
+        yield from np.unique(places, axis=1).T.tolist()
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, min_overlap: float = 0.75) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, overlap, at_word, once per pair.
 
@@ -217,24 +274,37 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_overlap: float = 0.75)
     for block in range(blocks):
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = chosen.select("item_id", F.lower("text"), F.lower("answer")).toArrow()
-        shared = spark.sparkContext.broadcast(_index(rows, terms, directions, weights))
+        shared = spark.sparkContext.broadcast(_index(rows, terms, directions, weights, min_overlap))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for batch in batches:
                 for part in bounded(batch):
                     words, best = _words(part.column(0)), {}
-                    for text, at, passage in _candidates(words.hashes, words.bounds, index):
-                        key = (text, index.owner[passage])
-                        if best.get(key, (0,))[0] == 1:
-                            continue
-                        item, begin = index.items[key[1]], words.bounds[text]
-                        first = max(0, at - len(item.words))
-                        last = min(words.bounds[text + 1], begin + at + 2 * STEP + len(item.words))
-                        near = words.hashes[begin + first : last].tolist()
+
+                    def compare(text: int, owner: int, first: int, last: int, margin: int = 0) -> None:
+                        """Words first to last of a text with an item; its answer may stand ``margin`` words further off."""
+                        if best.get((text, owner), (0,))[0] == 1:
+                            return
+                        item, (begin, end) = index.items[owner], words.bounds[text : text + 2].tolist()
+                        first = max(0, first)
+                        near = words.hashes[begin + first : min(end, begin + last)].tolist()
                         overlap = common_subsequence(item.words, near) / len(item.words)
-                        if overlap >= min_overlap and common_subsequence(item.answer, near) == len(item.answer):
-                            best[key] = max(best.get(key, (0, 0)), (overlap, first))
+                        if overlap < min_overlap:
+                            return
+                        if item.answer:
+                            near = words.hashes[begin + max(0, first - margin) : min(end, begin + last + margin)].tolist()
+                            if common_subsequence(item.answer, near) < len(item.answer):
+                                return
+                        best[text, owner] = max(best.get((text, owner), (0, 0)), (overlap, first))
+
+                    for text, owner, at in _shared_runs(words.hashes, words.bounds, index):
+                        item = index.items[owner]
+                        compare(text, owner, at - item.changes, at + len(item.words) + item.changes,
+                                2 * STEP + len(item.answer))
+                    for text, at, passage in _candidates(words.hashes, words.bounds, index):
+                        size = len(index.items[index.owner[passage]].words)
+                        compare(int(text), int(index.owner[passage]), int(at) - size, int(at) + 2 * STEP + size)
                     if best:
                         yield pa.RecordBatch.from_arrays([
                             part.column(1).take(pa.array([t for t, _ in best])),

@@ -118,6 +118,19 @@ def test_latent_search_finds_nine_in_ten_items(spark, docs, texts):
     assert found.filter("doc_id = item_id").count() >= 0.9 * len(items)
 
 
+def test_short_and_changed_items_are_all_found(spark, docs, texts):
+    rng, items = random.Random(6), []
+    for k, words in ((k, (t or "").split()) for k, t in texts.items() if k < 50):
+        for size in (s for s in (1, 4, 6, 8, 12, 40) if s < len(words)):
+            first = rng.randrange(len(words) - size)
+            item = words[first : first + size]
+            for place in rng.sample(range(size), size // 4 if k % 2 else 0):
+                item[place] = f"other{k}"
+            items.append((100 * k + size, " ".join(item)))
+    found = decontaminate.find_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {i for i, _ in items} <= {r.item_id for r in found if r.doc_id == r.item_id // 100}
+
+
 def test_text_statistics_and_outliers(spark, docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for k, text in texts.items():
