@@ -4,7 +4,8 @@ A page is read as a stream of text slots, each named by the elements around
 it. The streams of a host are aligned one after another into a wrapper, a
 regular expression without unions: slots that some pages lack become optional,
 runs and groups of slots that recur become repeated. Text that most pages of a
-host have in the same slot belongs to the template. A wrapper's main slots are
+host have in the same slot, beside other text that differs, belongs to the
+template; copies of a page count once. A wrapper's main slots are
 those of the article, or, where no article is marked, all that is neither
 template text nor in an element for menus, notices, adverts, forms, comments
 and the like. They are then read from each page of the host.
@@ -13,6 +14,7 @@ and the like. They are then read from each page of the host.
 from __future__ import annotations
 
 import difflib
+import hashlib
 import html as entities
 import re
 import zlib
@@ -58,8 +60,10 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 _WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 
-TEMPLATE_PAGES = 3  # template text stands in at least so many pages
-TEMPLATE_SHARE = 0.5  # and in this share of a host's pages
+_DIGITS = re.compile(r"\d+")
+
+TEMPLATE_PAGES = 3  # template text stands in at least so many different pages
+TEMPLATE_SHARE = 0.5  # and in this share of a host's different pages
 
 
 class Block(NamedTuple):
@@ -188,6 +192,13 @@ def _slot(block: Block) -> str:
     return f"{block.kind}:{block.slot}"
 
 
+def _content(blocks: list[Block]) -> int | None:
+    """A digest of a page's text outside side elements, the same for copies whose dates or counters differ."""
+    texts = {_DIGITS.sub("0", b.text) for b in blocks if b.kind != "side"}
+    joined = "\n".join(sorted(texts)).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), "big", signed=True) if texts else None
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """For each host of ``pages`` (host, html): its wrapper, and the checksums of its template text.
 
@@ -196,7 +207,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """
     text = "array<struct<slot: string, sum: bigint>>"
 
-    @F.arrow_udf(f"struct<wrapper: string, texts: {text}>")
+    @F.arrow_udf(f"struct<wrapper: string, texts: {text}, content: bigint>")
     def stream(pages: pa.Array) -> pa.Array:
         out = []
         for page in pages:
@@ -204,15 +215,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             plain = set() if any(b.kind == "article" for b in blocks) else {
                 (_slot(b), zlib.crc32(b.text.encode("utf-8", "replace"))) for b in blocks if b.kind == "plain"}
             out.append({"wrapper": _written(fold(Slot(_slot(b)) for b in blocks)),
-                        "texts": [{"slot": s, "sum": t} for s, t in plain]})
+                        "texts": [{"slot": s, "sum": t} for s, t in plain], "content": _content(blocks)})
         kind = pa.list_(pa.struct([("slot", pa.string()), ("sum", pa.int64())]))
-        return pa.array(out, pa.struct([("wrapper", pa.string()), ("texts", kind)]))
+        return pa.array(out, pa.struct([("wrapper", pa.string()), ("texts", kind), ("content", pa.int64())]))
 
     found = write_shared(pages.select("host", stream("html").alias("s")).select("host", "s.*"))
     streams = found.select("host", "wrapper").distinct().withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(32)))
     wrappers = _merge(_merge(streams, ["host", "part"]), ["host"])
-    sizes = found.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    texts = found.select("host", F.explode("texts").alias("t")).groupBy("host", "t").agg(F.count(F.lit(1)).alias("n"))
+    sizes = found.groupBy("host").agg(F.count_distinct("content").alias("pages"))
+    # a page with one text only has no other text that could differ
+    texts = found.filter("size(texts) > 1").select("host", "content", F.explode("texts").alias("t"))
+    texts = texts.groupBy("host", "t").agg(F.count_distinct("content").alias("n"))
     texts = texts.filter(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").filter(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
     # at most 1 / TEMPLATE_SHARE texts for each slot of a page
     template = texts.groupBy("host").agg(F.collect_list(F.concat_ws("#", "t.slot", "t.sum")).alias("template"))

@@ -27,6 +27,15 @@ def test_main_text(spark):
                    10: "First text", 11: "Second text", 12: "Third text", 13: "Fourth text"}
 
 
+def test_copied_pages_keep_their_text(spark):
+    page = "<body><div><h1>{0}</h1><p>Read our daily letter</p><p>Text of {0}</p><p>{1} readers</p></div></body>"
+    rows = [(k, f"http://copies.example/{k}", page.format("one", 7 * k)) for k in range(4)]
+    rows += [(10 + k, f"http://half.example/{k}", page.format("one" if k < 5 else f"page {'abcde'[k - 5]}", k)) for k in range(10)]
+    got = {r.page_id: r.text for r in html_wrappers.extract_text(_pages(spark, rows)).collect()}
+    assert [got[k] for k in range(4)] == [f"one\n\nRead our daily letter\n\nText of one\n\n{7 * k} readers" for k in range(4)]
+    assert got[10] == "one\n\nText of one\n\n0 readers" and got[17] == "page c\n\nText of page c\n\n7 readers"
+
+
 def test_wrappers_hold_optional_and_repeated_slots():
     read = html_wrappers._read
     assert html_wrappers._written(html_wrappers.align(html_wrappers.fold(read("h p p")), read("h p img p"))) == "h p+ img? p?"
