@@ -40,6 +40,11 @@ SIDE_WORDS = {
     "promotion", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+# Those of them whose elements often hold articles other than the page's own
+LIST_WORDS = {
+    "ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "promo", "promotion", "related",
+    "sponsor", "sponsored", "widget",
+}
 # Elements inside a line of text; all others begin and end a block
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -58,6 +63,8 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
+# Class names that say what stands elsewhere on the page, such as has-sidebar
+_STATE = re.compile(r"(?:has|have|with|without|no|not)(?:[-_]|(?=[A-Z]))")
 _WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 
 _DIGITS = re.compile(r"\d+")
@@ -75,6 +82,12 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element; besides a block's kinds it can be one of these.
+
+    named, listed: side by its class, id or role only, listed for LIST_WORDS.
+    inner: an article in a named one, which is main text if no other article is.
+    """
+
     tag: str
     slot: str
     kind: str
@@ -84,11 +97,21 @@ def _enter(tag: str, attributes: str, outer: _Element) -> _Element:
     names = [a or b or c for a, b, c in _NAMES.findall(attributes)] if attributes else []
     words = {w.lower() for name in names for w in _WORD.findall(name)}
     kind = outer.kind
-    if tag in ("article", "main") or "main" in names:
-        kind = "side" if kind == "side" else "article"
-    elif tag in SIDE_TAGS or (tag != "body" and words & SIDE_WORDS) or (attributes and _HIDDEN.search(attributes)):
+    marks = words & SIDE_WORDS
+    if marks:
+        own = " ".join(n for name in names for n in name.split() if not _STATE.match(n))
+        marks = {w.lower() for w in _WORD.findall(own)} & SIDE_WORDS
+    if kind == "side":
+        pass
+    elif tag == "main":  # a page has one, whatever the elements around it are called
+        kind = "article"
+    elif tag == "article" or "main" in names:
+        kind = {"plain": "article", "named": "inner"}.get(kind, kind)
+    elif tag in SIDE_TAGS or (attributes and _HIDDEN.search(attributes)):
         kind = "side"
-    elif tag == "header" and kind != "article":
+    elif tag != "body" and marks:
+        kind = "listed" if kind == "listed" or marks & LIST_WORDS else "named"
+    elif tag == "header" and kind in ("plain", "named"):
         kind = "side"
     label = ".".join([tag, *sorted(words)[:4]])
     return _Element(tag, f"{outer.slot}>{label}" if outer.slot else label, kind)
@@ -125,7 +148,8 @@ def page_blocks(page: str) -> list[Block]:
             stack.append(_enter(tag, match[4], stack[-1]))
     held.append(page[at:])
     close_block()
-    return out
+    kinds = {"named": "side", "listed": "side", "inner": "side" if any(b.kind == "article" for b in out) else "plain"}
+    return [b._replace(kind=kinds.get(b.kind, b.kind)) for b in out]
 
 
 class Slot(NamedTuple):

@@ -36,6 +36,21 @@ def test_copied_pages_keep_their_text(spark):
     assert got[10] == "one\n\nText of one\n\n0 readers" and got[17] == "page c\n\nText of page c\n\n7 readers"
 
 
+def test_side_words_of_outer_elements_do_not_hide_the_main_text():
+    def main_text(page: str) -> list[str]:
+        blocks = html_wrappers.page_blocks(page)
+        kind = "article" if any(b.kind == "article" for b in blocks) else "plain"
+        return [b.text for b in blocks if b.kind == kind]
+
+    side = "<div class='sidebar'><article>Teaser</article></div>"
+    assert main_text(f"<div class='content-sidebar-wrap'><main><p>Text</p></main>{side}</div>") == ["Text"]
+    assert main_text("<div class='content-sidebar-wrap'>Menu<article><p>Text</p></article></div>") == ["Text"]
+    assert main_text("<div class='page has-sidebar'><div><p>Text</p></div><div class='sidebar'>Links</div></div>") == ["Text"]
+    assert main_text(f"<article>Text</article>{side}") == ["Text"]
+    assert main_text("<div>Text</div><div class='comments'><article>Nice!</article></div>") == ["Text"]
+    assert main_text("<div>Text</div><aside><main>Side</main></aside>") == ["Text"]
+
+
 def test_wrappers_hold_optional_and_repeated_slots():
     read = html_wrappers._read
     assert html_wrappers._written(html_wrappers.align(html_wrappers.fold(read("h p p")), read("h p img p"))) == "h p+ img? p?"
