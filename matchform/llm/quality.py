@@ -158,12 +158,21 @@ def _concentrate(rows: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def _cells(stats: DataFrame) -> DataFrame:
-    """The group each document is judged with: language and source, or a wider one where those are few."""
+    """The group each document is judged with: language and source, or a wider one where those are few.
+
+    members are the groups whose estimates it takes part in: of its own, its
+    language's and that of all documents those that any document is judged with.
+    """
+    language = Window.partitionBy("lang")
     sizes = stats.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sizes.withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang")))
-    cell = (F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source")))
-            .when(F.col("n_lang") >= MIN_GROUP, F.to_json(F.struct("lang"))).otherwise("all"))
-    return write_shared(sizes.select(F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), cell.alias("cell")))
+    sizes = write_shared(sizes.withColumns({"n_lang": F.sum("n").over(language), "least": F.min("n").over(language)}))
+    nulls = {"ignoreNullFields": "false"}  # a null source is not the whole language
+    own = F.when(F.col("n") >= MIN_GROUP, F.to_json(F.struct("lang", "source"), nulls))
+    lang = F.when((F.col("n_lang") >= MIN_GROUP) & (F.col("least") < MIN_GROUP), F.to_json(F.struct("lang"), nulls))
+    few = sizes.agg(F.coalesce(F.min("n_lang") < MIN_GROUP, F.lit(False)).alias("few"))
+    members = F.array_compact(F.array(own, lang, F.when(F.col("few"), F.lit("all"))))
+    return write_shared(sizes.crossJoin(F.broadcast(few)).select(
+        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), members[0].alias("cell"), members.alias("members")))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
@@ -182,7 +191,7 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
     stats = write_shared(stats.withColumns(_features()))
     cells = _cells(stats.filter("not base_failed"))
     placed = stats.join(cells, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left")
-    good = write_shared(placed.filter("not base_failed").select("cell", *FEATURES))
+    good = write_shared(placed.filter("not base_failed").select(F.explode("members").alias("cell"), *FEATURES))
     estimate = write_shared(_start(good))
     for _ in range(STEPS):
         estimate = _concentrate(good, estimate)

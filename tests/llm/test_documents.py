@@ -147,6 +147,17 @@ def test_text_statistics_and_outliers(spark, docs, texts):
     assert not judged[999] and judged[5]
 
 
+def test_small_sources_are_judged_with_their_whole_language(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcde", k=rng.randint(2, 8))) for _ in range(300)]
+    # made-up prose, and a made-up junk text
+    rows = [(k, " ".join(rng.sample(words, 60)), "en", "large") for k in range(150)]
+    rows += [(200, " ".join(f"w{k}$$$%%%" for k in range(80)), "en", "small"), (201, " ".join(rng.sample(words, 60)), "en", None)]
+    rows += [(202, rows[150][1], "fr", "small"), (203, " ".join(rng.sample(words, 60)), "fr", "small")]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert {r.doc_id for r in judged.collect() if not r.kept} == {200, 202}
+
+
 def test_packing_round_trip(docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
