@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import (
-    decontaminate, html_wrappers, jaccard_join, language_id, packing, quality, substring_dedup, token_counts, url_filter,
-    warc,
+    decontaminate, html_wrappers, jaccard_join, language_id, packing, quality, substring_dedup, token_counts, token_files,
+    url_filter, warc,
 )
 from matchform.sources.checkpoints import checkpoint_folder
 from matchform.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 2048
 URL_RULES = (
     url_filter.Rule("allow", "com", "/"),
@@ -96,3 +97,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontaminate.find_items(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's ids written to binary files and read back by key: their place, number and checksum."""
+    docs, folder = read_table(spark, base, "documents"), new_folder(spark, "token_ids")
+    token_files.write_store(docs, tokenizer_path(BYTE_TOKENIZER), folder)
+    # documents that share an id are numbered from 0
+    keys = docs.groupBy("doc_id").count().select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("copy"))
+    found = token_files.read_documents(token_files.find_documents(keys, folder))
+    return found.select("doc_id", "start", F.col("size").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
