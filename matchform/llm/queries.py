@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import (
-    decontaminate, html_wrappers, jaccard_join, language_id, packing, quality, substring_dedup, token_counts, token_files,
-    url_filter, warc,
+    decontaminate, html_wrappers, jaccard_join, language_id, packing, quality, source_divergence,
+    substring_dedup, token_counts, token_files, url_filter, warc,
 )
 from matchform.sources.checkpoints import checkpoint_folder
 from matchform.sources.tables import read_table
@@ -107,3 +107,8 @@ def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
     keys = docs.groupBy("doc_id").count().select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("copy"))
     found = token_files.read_documents(token_files.find_documents(keys, folder))
     return found.select("doc_id", "start", F.col("size").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_divergence.audit(read_table(spark, base, "documents"))
