@@ -93,9 +93,15 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     runs of characters other than space and 0x09 to 0x0D; white space between
     kept words stays. Null texts stay null with no words. Rows without doc_id
     are kept whole and are no one's repeat. Rows with the same doc_id do not
-    repeat each other. Columns named n_words or n_removed are replaced.
+    repeat each other. Columns named n_words or n_removed are replaced. ``width``
+    is at least 8.
     """
-    docs = docs.withColumn("text_key", F.xxhash64("text"))
+    if width < ANCHOR_WORDS:
+        raise ValueError(f"width must be at least {ANCHOR_WORDS}")
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    # in one column, so that their names do not matter here
+    others = F.struct(F.lit(0).alias("_"), *(docs[f"`{c}`"] for c in columns if c not in ("doc_id", "text")))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), others.alias("others"))
     rows = docs.select("text", "doc_id", "text_key").filter("doc_id is not null and text is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -141,7 +147,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             done.append(pa.StructArray.from_arrays([pa.array(v, t.type) for v, t in zip(zip(*out), kind)], fields=list(kind)))
         return pa.concat_arrays(done)
 
-    columns = [c for c in docs.columns if c not in ("text_key", "n_words", "n_removed")]
+    # Spark repeats a deterministic function for each column taken from it and each filter on them
+    cut = cut.asNondeterministic()
     joined = docs.join(spans, _KEY, "left").withColumn("cut", cut("text", "spans"))
-    return joined.select(*[F.col("cut.text").alias("text") if c == "text" else F.col(c) for c in columns],
-                         "cut.n_words", "cut.n_removed")
+    own = {"doc_id": F.col("doc_id"), "text": F.col("cut.text").alias("text")}
+    return joined.select(*(own.get(c, F.col("others").getField(c).alias(c)) for c in columns), "cut.n_words", "cut.n_removed")
