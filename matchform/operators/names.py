@@ -5,23 +5,26 @@ spellings to canonical names; these operators find spellings with no alias
 and suggest the most similar canonical team for each, for a person to review.
 
 The suggestion is exact over all candidates without comparing every name with
-every candidate. A candidate that shares a token with the name is found
-through an equi-join on tokens. A candidate that shares none scores
-``ratio(sa, sb)`` of the two sorted-token strings, which cannot exceed
-``2 * min(la, lb) / (la + lb)``; so once the token-sharing candidates have set
-a best score, only candidates whose length can still reach it are compared,
-found through an equi-join on length.
+every candidate. An inverted index holds the three-character pieces of all
+candidates. The candidates that share a name's rarest pieces give a first best
+score, and that score says how many pieces any better candidate must share, so
+looking up a few rare ones finds all that matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.similarity import (
     lcs_length, name_tokens, occurrence_tagged_chars, ratio, shared_prefix_ratios, token_set_score,
+    token_trigrams,
 )
 from matchform.operators.ordering import with_ordinal
+from matchform.sources.checkpoints import write_shared
+
+LOWEST_INDEXED = 85  # lower scores say too little about shared trigrams
+SEED_TRIGRAMS = 2
 
 
 def alias_scores(aliases: DataFrame) -> DataFrame:
@@ -54,6 +57,7 @@ def _name_parts(df: DataFrame, col: str, prefix: str) -> DataFrame:
         joined.alias(prefix + "_s"),
         F.length(joined).alias(prefix + "_len"),
         occurrence_tagged_chars(joined).alias(prefix + "_chars"),
+        token_trigrams(tokens).alias(prefix + "_grams"),
     )
 
 
@@ -65,52 +69,132 @@ def best_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct ``name``, the best ``candidate`` and its score.
 
     Highest score wins; among equal scores the smallest candidate in
-    code-point order. Every candidate is accounted for, and the subsequence
-    search runs only where a bound says a pair could still win:
-
-    1. Candidates sharing a token are paired through a token equi-join. Two of
-       their three ratios are exact from lengths, which gives each name a lower
-       bound on its best score; pairs whose upper bound falls below it are
-       dropped, and the rest are scored exactly on their differing tokens.
-    2. A candidate sharing no token scores ``ratio(sa, sb)`` of the sorted
-       token strings. Only lengths that can reach the name's best score from
-       step 1 are paired (an equi-join on length), and of those only pairs
-       whose shared-character count can reach it are scored.
+    code-point order. The result equals scoring every pair. Both tables hold
+    only names, and are written once, as each is read several times.
     """
-    n = _name_parts(names.select(F.col("name").alias("n")).distinct(), "n", "n")
-    c = _name_parts(candidates.select(F.col("name").alias("cand")).distinct(), "cand", "c")
-    empty = (F.size("n_tokens") == 0) | (F.size("c_tokens") == 0)
+    n = write_shared(_name_parts(names.select(F.col("name").alias("n")).distinct(), "n", "n"))
+    c = write_shared(_name_parts(candidates.select(F.col("name").alias("cand")).distinct(), "cand", "c"))
+    index = write_shared(_trigram_index(c))
+    first = write_shared(_scored(_rarest_pairs(n, index), n, c))
+    floors = write_shared(_best(first).select("n", F.col("score").alias("floor")).join(n, "n"))
+    needed = _needed_trigrams(F.col("floor"), F.col("n_len"), F.size("n_tokens"))
+    reachable = floors.filter(needed >= 1)
+    indexed = _scored(_index_pairs(reachable, index, needed), n, c, floors.select("n", "floor"))
+    # names with nothing similar enough for the index
+    rest = n.join(reachable.select("n"), "n", "left_anti")
+    # candidates that equal the first best one are found again
+    found = _best(indexed.unionByName(first.join(reachable.select("n"), "n", "left_semi"))).unionByName(_best(_all_scores(rest, c)))
+    return found.select(F.col("n").alias("name"), F.col("cand").alias("suggestion"), "score")
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    order = F.struct((-F.col("score")).alias("neg"), "cand", "score")
+    return scored.groupBy("n").agg(F.min(order).alias("m")).select("n", "m.cand", "m.score")
+
+
+def _trigram_index(c: DataFrame) -> DataFrame:
+    """One row per trigram of each candidate: gram, cand, how many candidates have it, and whether it is a key.
+
+    A candidate that is similar to a longer name because most of its tokens are
+    in it shares one of its keys with that name: its rarest trigrams, as many
+    as such a name could lack, and one more.
+    """
+    grams = c.select("cand", "c_len", F.size("c_tokens").alias("tokens"), F.explode("c_grams").alias("gram"))
+    shared = write_shared(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
+    rarest = Window.partitionBy("cand").orderBy("df", "gram")
+    of_tokens = F.ceil(_inner(F.lit(LOWEST_INDEXED)) * F.col("c_len")) - F.col("tokens") + 1
+    keys = F.col("c_len") - F.col("tokens") + 1 - F.greatest(of_tokens, F.lit(1)) + 1
+    return grams.join(shared, "gram").withColumn("key", F.row_number().over(rarest) <= keys).select("gram", "cand", "df", "key")
+
 
-    # 1. Token-sharing pairs.
+def _inner(score: Column) -> Column:
+    """The least part of a name that shared tokens make up if ``2 * shared / (shared + name)`` rounds to ``score``."""
+    ratio_ = (score - 0.5) / 100
+    return ratio_ / (2 - ratio_)
+
+
+def _needed_trigrams(score: Column, length: Column, tokens: Column) -> Column:
+    """The fewest trigrams of a name that a candidate has which scores ``score`` without lying inside the name.
+
+    A name has as many trigrams as its tokens have characters. Of two strings
+    with a common subsequence, each character that only the name has is in
+    three of its trigrams at most, and each that only the candidate has stands
+    inside two at most. If the score comes from shared tokens alone, their
+    trigrams are shared. Below 81 the bound says nothing, and 0 is returned.
+    """
+    r = (score - 0.5) / 100
+    own = length - tokens + 1
+    # the shortest candidate that can reach the score has the fewest
+    changed = own - length * (3 - 2.5 * r) + (2.5 * r - 2) * _inner(score) * length
+    of_tokens = _inner(score) * length - tokens + 1
+    return F.when(score >= LOWEST_INDEXED, F.ceil(F.least(changed, of_tokens) - 1e-9)).otherwise(0)
+
+
+def _rarest_pairs(n: DataFrame, index: DataFrame) -> DataFrame:
+    """Each name with the candidates that have its rarest trigrams among theirs; these set a first best score."""
+    known = index.select("gram", "df").distinct()
+    grams = n.select("n", F.explode("n_grams").alias("gram")).join(known, "gram")
+    rarest = Window.partitionBy("n").orderBy("df", "gram")
+    seeds = grams.withColumn("nth", F.row_number().over(rarest)).filter(F.col("nth") <= SEED_TRIGRAMS).select("n", "gram")
+    return seeds.join(index.select("gram", "cand"), "gram").select("n", "cand").distinct()
+
+
+def _index_pairs(floors: DataFrame, index: DataFrame, needed: Column) -> DataFrame:
+    """Names with all candidates that can reach the name's best score so far.
+
+    A candidate that shares ``needed`` of a name's trigrams has one of its
+    rarest ones, taking all but ``needed - 1``. Trigrams that no candidate has
+    count as the rarest.
+    """
+    df = index.select("gram", "df").distinct()
+    grams = floors.select("n", needed.alias("needed"), F.size("n_grams").alias("own"), F.explode("n_grams").alias("gram"))
+    rarest = Window.partitionBy("n").orderBy("df", "gram")
+    ranked = grams.join(df, "gram", "left").withColumn("nth", F.row_number().over(rarest))
+    prefix = ranked.filter(F.col("nth") <= F.col("own") - F.col("needed") + 1).select("n", "gram")
+    by_name = prefix.join(index.select("gram", "cand"), "gram")
+    inside = grams.select("n", "gram").join(index.filter("key").select("gram", "cand"), "gram")
+    return by_name.unionByName(inside).select("n", "cand").distinct()
+
+
+def _scored(pairs: DataFrame, n: DataFrame, c: DataFrame, floors: DataFrame | None = None) -> DataFrame:
+    """Exact scores of ``pairs``; with ``floors`` only of those that can reach their name's.
+
+    Two of the three ratios follow from lengths. The third is bounded by the
+    characters and by the trigrams that the names share, so the subsequence
+    search runs for few pairs.
+    """
+    sp = pairs.join(n.select("n", "n_tokens", "n_grams", "n_len"), "n").join(c.select("cand", "c_tokens", "c_grams", "c_len"), "cand")
+    parts = shared_prefix_ratios(F.col("n_tokens"), F.col("c_tokens"))
+    common = F.size(F.array_intersect("n_grams", "c_grams"))
+    # of the bound in _needed_trigrams, solved for the common subsequence
+    most = F.floor((common - (F.col("n_len") - F.size("n_tokens") + 1) + 3 * F.col("n_len") + 2 * F.col("c_len")) / 5)
+    sp = sp.select("n", "cand", F.greatest(parts["r01"], parts["r02"]).alias("r0"), parts["ra"].alias("ra"),
+                   parts["rb"].alias("rb"), parts["base"].alias("base"), parts["total12"].alias("total12"), most.alias("most"))
+
+    def r12(common: Column) -> Column:
+        return F.when(F.col("total12") == 0, F.lit(0.0)).otherwise(F.lit(2.0) * common / F.col("total12"))
+
+    if floors is not None:
+        bound = F.least(F.col("base") + F.least(F.length("ra"), F.length("rb")), F.col("most"))
+        sp = sp.join(floors, "n").filter(_score(F.greatest(F.col("r0"), r12(bound))) >= F.col("floor"))
+    exact = r12(F.col("base") + lcs_length(F.col("ra"), F.col("rb")))
+    return sp.select("n", "cand", _score(F.greatest(F.col("r0"), exact)).alias("score"))
+
+
+def _all_scores(n: DataFrame, c: DataFrame) -> DataFrame:
+    """Scores of every pair that can be the best of a name in ``n``, for names with nothing very similar.
+
+    Candidates that share a token are scored first. One that shares none
+    scores the ratio of the sorted token strings, so only lengths that can
+    reach the name's best score are paired (an equi-join on length), and of
+    those only pairs with enough characters in common are scored.
+    """
+    empty = (F.size("n_tokens") == 0) | (F.size("c_tokens") == 0)
     n_tok = n.select("n", F.explode("n_tokens").alias("tok"))
     c_tok = c.select("cand", F.explode("c_tokens").alias("tok"))
     shared_pairs = n_tok.join(c_tok, "tok").select("n", "cand").distinct()
-    sp = shared_pairs.join(n.select("n", "n_tokens"), "n").join(c.select("cand", "c_tokens"), "cand")
-    parts = shared_prefix_ratios(F.col("n_tokens"), F.col("c_tokens"))
-    sp = sp.select(
-        "n", "cand",
-        F.greatest(parts["r01"], parts["r02"]).alias("r0"),
-        parts["ra"].alias("ra"), parts["rb"].alias("rb"),
-        parts["base"].alias("base"), parts["total12"].alias("total12"),
-    )
+    shared_scored = _scored(shared_pairs, n, c)
 
-    def r12(lcs_rest: Column) -> Column:
-        total = F.col("total12")
-        return F.when(total == 0, F.lit(0.0)).otherwise(
-            F.lit(2.0) * (F.col("base") + lcs_rest) / total
-        )
-
-    upper = _score(F.greatest(F.col("r0"), r12(F.least(F.length("ra"), F.length("rb")))))
-    lower = _score(F.col("r0"))
-    bounded = sp.select("*", upper.alias("upper"), lower.alias("lower"))
-    floor = bounded.groupBy("n").agg(F.max("lower").alias("floor"))
-    kept = bounded.join(floor, "n").filter(F.col("upper") >= F.col("floor"))
-    shared_scored = kept.select(
-        "n", "cand", _score(F.greatest(F.col("r0"), r12(lcs_length(F.col("ra"), F.col("rb"))))).alias("score")
-    )
-
-    # 2. Pairs sharing no token, within the length window that can reach the
-    #    best token-sharing score, and whose shared characters can too.
     best1 = shared_scored.groupBy("n").agg(F.max("score").alias("best1"))
     # the longest candidate, one number read back from an aggregate
     longest = c.agg(F.max("c_len")).first()[0] or 0
@@ -137,12 +221,7 @@ def best_matches(names: DataFrame, candidates: DataFrame) -> DataFrame:
         F.when(empty, F.lit(0)).otherwise(_score(ratio(F.col("n_s"), F.col("c_s")))).alias("score"),
     )
 
-    all_scored = shared_scored.unionByName(other_scored)
-    order = F.struct((-F.col("score")).alias("neg"), F.col("cand"))
-    best = all_scored.groupBy("n").agg(F.min(F.struct(order.alias("k"), "cand", "score")).alias("m"))
-    return best.select(
-        F.col("n").alias("name"), F.col("m.cand").alias("suggestion"), F.col("m.score").alias("score")
-    )
+    return shared_scored.unionByName(other_scored)
 
 
 def suggest_aliases(missing: DataFrame, table_names: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from matchform.functions.similarity import name_similarity
+from matchform.functions.similarity import lcs_length, name_similarity
 from matchform.operators import names
 
 
@@ -74,6 +75,42 @@ def test_best_matches_exact(spark):
         assert got[n] == (want, best), n
 
 
+def _misspelt(rng: random.Random, name: str) -> str:
+    """A made-up misspelling: letters dropped, added or changed, words dropped or moved."""
+    words = name.split()
+    if rng.random() < 0.3:
+        rng.shuffle(words)
+    if rng.random() < 0.2 and len(words) > 1:
+        words.pop()
+    text = " ".join(words)
+    for _ in range(rng.choice([0, 1, 1, 2, 5])):
+        at = rng.randrange(len(text) + 1)
+        text = text[:at] + rng.choice(["", "x", "e", " "]) + text[at + rng.randrange(2):]
+    return text
+
+
+def test_best_matches_of_misspelt_names(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("aeiourstln", k=rng.randint(1, 9))) for _ in range(40)] + ["united", "city", "town"]
+    teams = sorted({" ".join(rng.choices(words, k=rng.choice([1, 2, 2, 3, 3, 14]))) for _ in range(80)})
+    asked = sorted({_misspelt(rng, rng.choice(teams)) for _ in range(120)})
+    got = {r.name: (r.score, r.suggestion) for r in names.best_matches(
+        spark.createDataFrame([(n,) for n in asked], "name string"),
+        spark.createDataFrame([(c,) for c in teams], "name string"),
+    ).collect()}
+    for name in asked:
+        score, team = min((-brute_score(name, c), c) for c in teams)
+        assert got[name] == (-score, team), name
+
+
+def test_common_subsequence_of_any_length(spark):
+    rng = random.Random(2)
+    sizes = [0, 1, 5, 20, 40, 61, 62, 63, 64, 90]
+    pairs = [tuple("".join(rng.choices("ab _09z" if k % 2 else "ab", k=rng.choice(sizes))) for _ in "ab") for k in range(200)]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    assert [r[0] for r in df.select(lcs_length(F.col("a"), F.col("b"))).collect()] == [_lcs(a, b) for a, b in pairs]
+
+
 def test_missing_and_resolve(spark):
     aliases = spark.createDataFrame([("Birch", "Birch"), ("Birch FC", "Birch")], "Alias string, Team string")
     fixture_names = spark.createDataFrame([("Birch FC",), ("Birc",)], "name string")
