@@ -29,7 +29,7 @@ from matchform.sources.checkpoints import write_shared
 
 # Elements that never hold main text
 SIDE_TAGS = {
-    "aside", "button", "dialog", "fieldset", "footer", "form", "head", "iframe", "label", "menu", "nav", "noscript",
+    "aside", "button", "dialog", "fieldset", "footer", "head", "iframe", "label", "menu", "nav", "noscript",
     "object", "option", "select", "svg", "template",
 }
 # Words in class, id and role that mark such elements
@@ -37,14 +37,16 @@ SIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo",
-    "promotion", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
-    "subscribe", "toolbar", "widget",
+    "promotion", "recommended", "related", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
+    "sponsored", "subscribe", "teaser", "teasers", "toolbar", "widget",
 }
 # Those of them whose elements often hold articles other than the page's own
 LIST_WORDS = {
-    "ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "promo", "promotion", "related",
-    "sponsor", "sponsored", "widget",
+    "ad", "ads", "advert", "advertisement", "adverts", "comment", "comments", "disqus", "promo", "promotion",
+    "recommended", "related", "sponsor", "sponsored", "teaser", "teasers", "widget",
 }
+# Words in a class name of its own that mark main text, whatever else an element is called
+MAIN_WORDS = {"article", "entry", "post", "story"}
 # Elements inside a line of text; all others begin and end a block
 INLINE_TAGS = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
@@ -62,9 +64,13 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
-# Class names that say what stands elsewhere on the page, such as has-sidebar
-_STATE = re.compile(r"(?:has|have|with|without|no|not)(?:[-_]|(?=[A-Z]))")
+_VALUES = re.compile(r"=\s*(?:\"[^\"]*\"|'[^']*')")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
+_STYLE = re.compile(r"\bstyle\s*=\s*(?:\"[^\"]*|'[^']*)\bdisplay\s*:\s*none", re.I)
+# Class names that say what stands elsewhere on the page or can be done there, such as has-sidebar or share-enabled
+_STATE = re.compile(r"(?:has|have|with|without|no|not)(?:[-_]|(?=[A-Z]))|.*[-_](?:enabled|disabled|open|closed|on|off)$")
+_IN_ARTICLE = re.compile(r"(?:^|>)article\b")
+_TEXT_SLOT = re.compile(r">(?:p|h[1-6])\b[^>]*$")
 _WORD = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 
 _DIGITS = re.compile(r"\d+")
@@ -86,6 +92,7 @@ class _Element(NamedTuple):
 
     named, listed: side by its class, id or role only, listed for LIST_WORDS.
     inner: an article in a named one, which is main text if no other article is.
+    form: in a form, which is main text if the form holds most of the page's text.
     """
 
     tag: str
@@ -99,19 +106,25 @@ def _enter(tag: str, attributes: str, outer: _Element) -> _Element:
     kind = outer.kind
     marks = words & SIDE_WORDS
     if marks:
-        own = " ".join(n for name in names for n in name.split() if not _STATE.match(n))
-        marks = {w.lower() for w in _WORD.findall(own)} & SIDE_WORDS
+        own = [{w.lower() for w in _WORD.findall(n)} for name in names for n in name.split() if not _STATE.match(n)]
+        marks = set().union(*own) & SIDE_WORDS
+        if not marks & LIST_WORDS and any(n & MAIN_WORDS and not n & SIDE_WORDS for n in own):
+            marks = set()
     if kind == "side":
         pass
     elif tag == "main":  # a page has one, whatever the elements around it are called
         kind = "article"
+    elif tag == "article" and (marks & LIST_WORDS or _IN_ARTICLE.search(outer.slot)):
+        kind = "side"  # comments and teasers are articles too
     elif tag == "article" or "main" in names:
-        kind = {"plain": "article", "named": "inner"}.get(kind, kind)
-    elif tag in SIDE_TAGS or (attributes and _HIDDEN.search(attributes)):
+        kind = {"plain": "article", "form": "article", "named": "inner"}.get(kind, kind)
+    elif tag in SIDE_TAGS or (attributes and (_HIDDEN.search(_VALUES.sub("=", attributes)) or _STYLE.search(attributes))):
         kind = "side"
+    elif tag == "form":
+        kind = "form" if kind == "plain" and not marks else "side"
     elif tag != "body" and marks:
         kind = "listed" if kind == "listed" or marks & LIST_WORDS else "named"
-    elif tag == "header" and kind in ("plain", "named"):
+    elif tag == "header" and kind in ("plain", "named", "form"):
         kind = "side"
     label = ".".join([tag, *sorted(words)[:4]])
     return _Element(tag, f"{outer.slot}>{label}" if outer.slot else label, kind)
@@ -148,7 +161,11 @@ def page_blocks(page: str) -> list[Block]:
             stack.append(_enter(tag, match[4], stack[-1]))
     held.append(page[at:])
     close_block()
-    kinds = {"named": "side", "listed": "side", "inner": "side" if any(b.kind == "article" for b in out) else "plain"}
+    size = {kind: sum(len(b.text) for b in out if b.kind == kind) for kind in ("article", "inner", "plain", "form")}
+    # some systems put a form around whole pages; a form to fill in has little text, and no paragraphs
+    whole = size["form"] > size["plain"] + size["article"] + size["inner"] and any(
+        b.kind == "form" and _TEXT_SLOT.search(b.slot) for b in out)
+    kinds = {"named": "side", "listed": "side", "inner": "side" if size["article"] else "plain", "form": "plain" if whole else "side"}
     return [b._replace(kind=kinds.get(b.kind, b.kind)) for b in out]
 
 

@@ -8,6 +8,7 @@ different soft terms, block a URL. Rules for a host and path go first.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
@@ -16,16 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms of which one is enough
-STRICT_TERMS = (
-    "adult", "casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "sex", "spam", "viagra", "warez", "xxx",
-)
-# Terms that are also used in good URLs, so that several must meet
-SOFT_TERMS = (
-    "ads", "bet", "bets", "bonus", "buy", "cheap", "click", "crack", "deal", "discount", "farm", "free",
-    "loan", "lottery", "nude", "pills", "poker", "popup", "prize", "slots", "track", "tracker", "webcam", "win",
+# Terms of which one is enough: names of goods and services that web filters commonly block, without other use
+STRICT_TERMS = ("casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx")
+# Terms that good URLs use too, so that several must meet
+SOFT_TERMS = ("bet", "bets", "cheap", "crack", "free", "lottery", "nude", "pills", "poker", "sex", "slots", "tracker", "webcam")
+# Everyday words, which count as soft terms in a host's name only
+HOST_TERMS = (
+    "ads", "adult", "bonus", "buy", "click", "deal", "discount", "farm", "loan", "popup", "prize", "spam", "track", "win",
 )
 SOFT_LIMIT = 2
+_HOST = re.compile(r"[^/?#]*")
 
 
 class Rule(NamedTuple):
@@ -37,29 +38,36 @@ class Rule(NamedTuple):
 
 
 @lru_cache(maxsize=4)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
+def _automaton(strict: tuple[str, ...], soft: tuple[str, ...], in_host: tuple[str, ...]):
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
+    for terms, kind in ((in_host, "host"), (soft, "soft"), (strict, "strict")):
         for term in terms:
-            found.add_word(term, (term, is_strict))
+            found.add_word(term, (term, kind))
     found.make_automaton()
     return found
 
 
-def vocabulary_hits(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """Occurrences of strict terms and number of different soft terms that stand alone in ``url``."""
-    if not strict and not soft:
+def vocabulary_hits(
+    url: str, strict: tuple[str, ...], soft: tuple[str, ...], in_host: tuple[str, ...] = (),
+) -> tuple[int, int]:
+    """Occurrences of strict terms and number of different soft terms that stand alone in ``url``.
+
+    Terms of ``in_host`` are soft ones that count in the host's name only.
+    """
+    if not strict and not soft and not in_host:
         return 0, 0
     url, n_strict, softs = url.lower(), 0, set()
-    for last, (term, is_strict) in _automaton(strict, soft).iter(url):
+    scheme, mark, rest = url.partition("://")
+    host_end = len(scheme) + len(mark) + len(_HOST.match(rest)[0]) if mark else 0
+    for last, (term, kind) in _automaton(strict, soft, in_host).iter(url):
         first = last - len(term) + 1
         if (first and url[first - 1].isalnum()) or url[last + 1 : last + 2].isalnum():
             continue
-        if is_strict:
+        if kind == "strict":
             n_strict += 1
-        else:
+        elif kind == "soft" or last < host_end:
             softs.add(term)
     return n_strict, len(softs)
 
@@ -81,7 +89,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def judge_urls(
     pages: DataFrame, rules: Iterable[Rule] = (), strict: tuple[str, ...] = STRICT_TERMS,
-    soft: tuple[str, ...] = SOFT_TERMS, soft_limit: int = SOFT_LIMIT,
+    soft: tuple[str, ...] = SOFT_TERMS, soft_limit: int = SOFT_LIMIT, in_host: tuple[str, ...] = HOST_TERMS,
 ) -> DataFrame:
     """``pages`` (url) with host, path, rule, verdict (allow or block), strict_hits and soft_hits.
 
@@ -97,7 +105,7 @@ def judge_urls(
     def judge(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
         out = []
         for url, host, path in zip(urls.to_pylist(), hosts.to_pylist(), paths.to_pylist()):
-            n_strict, n_soft = vocabulary_hits(url or "", strict, soft)
+            n_strict, n_soft = vocabulary_hits(url or "", strict, soft, in_host)
             rule, verdict = fitting_rule(host, path, by_host) or (
                 None, "block" if n_strict or n_soft >= soft_limit else "allow")
             out.append({"rule": rule, "verdict": verdict, "strict_hits": n_strict, "soft_hits": n_soft})

@@ -51,6 +51,32 @@ def test_side_words_of_outer_elements_do_not_hide_the_main_text():
     assert main_text("<div>Text</div><aside><main>Side</main></aside>") == ["Text"]
 
 
+def test_whole_pages_give_the_story_alone(spark):
+    story = "<h1>A day out</h1><p>We went to the sea.</p><p>It rained.</p>"
+    pages = [
+        f"<body><form id='aspnetForm' action='/'><nav>Menu</nav><div>{story}</div><footer>End</footer></form></body>",
+        f"<body><nav>Menu</nav><div class='article-body share-enabled'>{story}</div></body>",
+        f"<body><div title='the hidden gems'>{story}</div><div hidden>Secret</div><div style='display: none'>Gone</div></body>",
+        f"<body><div>{story}</div><article class='comment'><p>Nice!</p></article></body>",
+        f"<body><article>{story}<article><p>Nice!</p></article></article><article class='teaser'>More news</article></body>",
+        f"<body><main>{story}<div class='comments'><article>Nice!</article></div></main><form><p>Your name</p></form></body>",
+        f"<body><div class='story social'>{story}</div><div class='social'>Follow us</div></body>",
+    ]
+    rows = [(k, f"http://{k}.example/", page) for k, page in enumerate(pages)]
+    got = {r.page_id: r.text for r in html_wrappers.extract_text(_pages(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(len(pages)), "A day out\n\nWe went to the sea.\n\nIt rained.")
+
+
+def test_everyday_words_do_not_block_urls():
+    def blocked(url: str) -> bool:
+        strict, soft = url_filter.vocabulary_hits(url, url_filter.STRICT_TERMS, url_filter.SOFT_TERMS, url_filter.HOST_TERMS)
+        return strict > 0 or soft >= url_filter.SOFT_LIMIT
+
+    good = ("farm/buy-seeds", "free-click-and-collect", "track-record/loan-to-museum", "health/adult-social-care", "recipes/spam-musubi")
+    assert not [path for path in good if blocked(f"https://www.example.org/{path}")]
+    assert blocked("https://buy-ads.example.org/") and blocked("https://example.org/free-poker") and blocked("https://a.org/x?porn")
+
+
 def test_wrappers_hold_optional_and_repeated_slots():
     read = html_wrappers._read
     assert html_wrappers._written(html_wrappers.align(html_wrappers.fold(read("h p p")), read("h p img p"))) == "h p+ img? p?"
