@@ -213,6 +213,22 @@ def fixture_board(rated: DataFrame, sortby: str | None = "Match_Date") -> DataFr
     return with_ordinal(board, sort_order(sortby))
 
 
+def board_report(board: DataFrame) -> DataFrame:
+    """The board as readers see it: one-decimal ratings, whole-number forecasts and a bar on the favoured side.
+
+    The favoured side follows from the ratings before rounding.
+    """
+    def bar(side: str) -> Column:
+        return F.when(F.col("Favoured") == side, F.col("Rank_Diff_Chart")).alias(side + "_Bar")
+
+    forecasts = [c for c in board.columns if c.startswith("Predicted_")]
+    return board.select(
+        "page_id", "pos", "League", "Match_Date", "Kick_Off", "Home_Team", "Away_Team",
+        *(round1_exact(F.col(c)).alias(c) for c in ("Home_Rank", "Away_Rank")),
+        *(F.col(c).cast("int").alias(c) for c in forecasts), bar("Home"), bar("Away"), "ordinal",
+    )
+
+
 def comparison_array() -> Column:
     """Thirteen form metrics of the teams in the structs ``h`` and ``a``, in display order."""
     return F.array(*[

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators import fixtures as fx
+from matchform.sources.folders import read_page_folder
 from matchform.sources.pages import explode_page_rows
 from matchform.sources.tables import read_leagues, read_pages
 
@@ -72,3 +73,8 @@ def fixture_teams(spark: SparkSession, base: str) -> DataFrame:
     """Distinct team spellings used by fixtures, home or away."""
     f = extract_fixtures(spark, base)
     return f.select(F.explode(F.array("Home_Team", "Away_Team")).alias("name")).distinct()
+
+
+def fixtures_from_folder(spark: SparkSession, folder: str, leagues: DataFrame) -> DataFrame:
+    """Dated fixtures of known ``leagues`` from every saved page below ``folder``."""
+    return fx.extract_fixtures(read_page_folder(spark, folder), leagues)

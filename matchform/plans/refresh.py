@@ -17,6 +17,7 @@ from matchform.functions.text import utrim
 from matchform.operators import fixtures, standings, team_rows
 from matchform.schema import FORM_GAMES, LEAGUE_TABLE_COLUMNS, SEASON_GAMES, TEAM_ROW_COLUMNS
 from matchform.sources import feeds, publish
+from matchform.sources.folders import read_result_folder
 from matchform.sources.tables import read_feed_files, read_leagues, read_pages, read_results
 
 OUTPUT_TABLES = ("fixtures", "form_results", "form_table", "season_results", "season_table")
@@ -73,14 +74,23 @@ def refresh_outputs(spark: SparkSession, base: str, out_root: str | None = None)
 
 
 def league_tables_from_files(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Form and season tables of every downloaded results file, each file a league's season of its own.
+    """Form and season tables of every downloaded results file in the stored table of downloads."""
+    return league_tables_of_files(spark, read_feed_files(spark, base), out_root)
+
+
+def league_tables_from_folder(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Form and season tables of every results file found below ``folder``, at any depth."""
+    return league_tables_of_files(spark, read_result_folder(spark, folder), out_root)
+
+
+def league_tables_of_files(spark: SparkSession, files: DataFrame, out_root: str | None = None) -> DataFrame:
+    """Form and season tables of results files, each file a league's season of its own.
 
     Team rows and tables of both windows and the malformed lines are published
     together; returned are the tables, read back from what was written.
     """
     root = f"{publish.output_root(spark, out_root)}/files"
     run = publish.new_run_id()
-    files = read_feed_files(spark, base)
     keys = ("file_path", "Div", "Team")
     # a line is a match of its own, even if another line repeats it
     matches = feeds.load_result_files(files).withColumnRenamed("line_no", "match_id")

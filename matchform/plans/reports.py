@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.text import utrim
 from matchform.operators import forecasts, names, reports, standings, team_rows
 from matchform.operators.fixtures import extract_fixtures
 from matchform.plans import names as name_jobs
@@ -38,8 +39,21 @@ def _shared_named(spark: SparkSession, base: str) -> DataFrame:
     return materialize(named_table(spark, base))
 
 
+def _named_standings(spark: SparkSession, base: str, divisions: DataFrame, games: int) -> DataFrame:
+    """The named table of some ``divisions`` (Div); results of others are left out before anything is ranked."""
+    results = read_results(spark, base).join(divisions, "Div", "left_semi")
+    return reports.named_table(standings.league_table(team_rows.team_results(results, games)), read_leagues(spark, base))
+
+
+def _divisions_of(spark: SparkSession, base: str, league: str) -> DataFrame:
+    return read_leagues(spark, base).filter(F.col("League") == F.lit(league)).select("Div")
+
+
 def team_stats(spark: SparkSession, base: str, team: str = SAMPLE_TEAM) -> DataFrame:
-    return reports.team_stats(named_table(spark, base), team)
+    """A team's form-table rows, from the results of the divisions it has played in."""
+    plays = (utrim(F.col("HomeTeam")) == F.lit(team)) | (utrim(F.col("AwayTeam")) == F.lit(team))
+    divisions = read_results(spark, base).filter(plays).select("Div").distinct()
+    return reports.team_stats(_named_standings(spark, base, divisions, FORM_GAMES), team)
 
 
 def form_length(spark: SparkSession, base: str) -> DataFrame:
@@ -51,13 +65,11 @@ def recent_results(spark: SparkSession, base: str, team: str = SAMPLE_TEAM) -> D
 
 
 def form_standings(spark: SparkSession, base: str, league: str = SAMPLE_LEAGUE) -> DataFrame:
-    return reports.standings(named_table(spark, base), league)
+    return reports.standings(_named_standings(spark, base, _divisions_of(spark, base, league), FORM_GAMES), league)
 
 
 def season_standings(spark: SparkSession, base: str, league: str = SAMPLE_LEAGUE) -> DataFrame:
-    rows = team_rows.team_results(read_results(spark, base), SEASON_GAMES)
-    named = reports.named_table(standings.league_table(rows), read_leagues(spark, base))
-    return reports.standings(named, league)
+    return reports.standings(_named_standings(spark, base, _divisions_of(spark, base, league), SEASON_GAMES), league)
 
 
 def scoreline(spark: SparkSession, base: str) -> DataFrame:
@@ -137,6 +149,11 @@ def fixture_board(spark: SparkSession, base: str) -> DataFrame:
     return board_with_choices(spark, base).rows
 
 
+def fixture_board_report(spark: SparkSession, base: str) -> DataFrame:
+    """The board with its values as they are shown."""
+    return reports.board_report(fixture_board(spark, base))
+
+
 def fixture_board_nearest(spark: SparkSession, base: str) -> DataFrame:
     """The board with each fixture dated in the year nearest to the day its page was fetched."""
     return board_with_choices(spark, base, year_rule="nearest").rows

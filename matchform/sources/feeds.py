@@ -10,11 +10,13 @@ layout; nothing is joined or shuffled per line.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.dates import parse_day_first
 from matchform.functions.text import decode_cp1252
+from matchform.sources.checkpoints import broadcast_if_small, write_shared
 
 # Columns of the typed match table, in order; the first group is text.
 TEXT_COLUMNS = ["Div", "Time", "HomeTeam", "AwayTeam", "FTR", "HTR", "Referee"]
@@ -30,11 +32,26 @@ _BOM_HEX = "EFBBBF"
 
 
 def latest_downloads(feeds: DataFrame) -> DataFrame:
-    """The latest download of each path (copies of one download are identical)."""
-    latest = feeds.groupBy("file_path").agg(
-        F.max_by(F.struct("fetched_at", "body"), F.col("fetched_at")).alias("d")
-    )
-    return latest.select("file_path", F.col("d.fetched_at").alias("fetched_at"), F.col("d.body").alias("body"))
+    """The latest download of each path (copies of one download are identical).
+
+    The latest rows are chosen from paths and times alone; then only their
+    bodies are read, in place, so no file body crosses the network unless
+    there are more than half a million paths.
+    """
+    rows = _identified(feeds)
+    order = F.struct("fetched_at", "row_id")
+    chosen = rows.groupBy("file_path").agg(F.max(order).alias("d")).select("d.row_id")
+    chosen = broadcast_if_small(write_shared(chosen))
+    return rows.join(chosen, "row_id", "left_semi").select("file_path", "fetched_at", "body")
+
+
+def _identified(feeds: DataFrame) -> DataFrame:
+    """``feeds`` with ``row_id``, each row's place in the stored files; tables that are not stored are written first."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("row_id")
+    try:
+        return feeds.select("*", place)
+    except AnalysisException:
+        return write_shared(feeds).select("*", place)
 
 
 def has_bom(body: Column) -> Column:
@@ -62,7 +79,9 @@ def header_names(header: Column) -> Column:
 
 
 def _lines_table(feeds: DataFrame) -> DataFrame:
-    files = latest_downloads(feeds).select(
+    # files of a folder have no fetch time: each is there once
+    latest = latest_downloads(feeds) if "fetched_at" in feeds.columns else feeds.withColumn("fetched_at", F.lit(None))
+    files = latest.select(
         "file_path", "fetched_at", has_bom(F.col("body")).alias("has_bom"),
         (F.length("body") == 0).alias("empty"), file_lines(F.col("body")).alias("lines"),
     )

@@ -4,13 +4,13 @@ Each page is one row holding its whole markup. The rows of its fixtures
 table are found with regular expressions over the markup, which is enough
 for serialised pages where ``tbody`` and closing tags are written out:
 comments and scripts are removed first, then every ``tr`` of every ``tbody``
-is taken in document order. All of it runs inside the task that reads the
-page, so no shuffle is needed to keep a page's rows together.
+is taken in document order, inside the task that reads the page. Headers are
+carried down to the rows below them with a window over each page's rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.text import markup_text, starts_with_word, utrim
@@ -56,57 +56,34 @@ def header_kind(is_header: Column, text: Column) -> Column:
     return F.when(is_header, F.when(starts_with_word(text), "date").otherwise("league"))
 
 
-TABLE_ROW_TYPE = (
-    "array<struct<is_header:boolean,text:string,cells:array<string>,kind:string,"
-    "value:string,League:string,Date_Text:string>>"
-)
-
-
-def table_rows(html: Column) -> Column:
-    """Page rows with their header kind and the headers carried down to them.
-
-    A single left-to-right scan over the page's rows: a league header
-    replaces the carried league and a date header the carried date,
-    independently, both starting as ``''``. Each output element is the row
-    with ``kind``, ``value`` (trimmed header text), ``League`` and ``Date_Text``.
-    """
-    init = F.struct(
-        F.lit("").alias("league"),
-        F.lit("").alias("date"),
-        F.array().cast(TABLE_ROW_TYPE).alias("out"),
-    )
-
-    def step(acc: Column, r: Column) -> Column:
-        kind = header_kind(r["is_header"], r["text"])
-        value = F.when(r["is_header"], utrim(r["text"]))
-        league = F.when(kind == "league", value).otherwise(acc["league"])
-        date = F.when(kind == "date", value).otherwise(acc["date"])
-        row = F.struct(
-            r["is_header"].alias("is_header"), r["text"].alias("text"), r["cells"].alias("cells"),
-            kind.alias("kind"), value.alias("value"),
-            league.alias("League"), date.alias("Date_Text"),
-        )
-        return F.struct(
-            league.alias("league"), date.alias("date"), F.array_append(acc["out"], row).alias("out")
-        )
-
-    return F.aggregate(page_rows(html), init, step, lambda acc: acc["out"])
+def _page_rows_table(pages: DataFrame) -> DataFrame:
+    """One row per table row: page_id, fetched_at, page (one number for each stored page), pos, is_header, text, cells."""
+    numbered = pages.select("page_id", "fetched_at", "html", F.monotonically_increasing_id().alias("page"))
+    exploded = numbered.select("page_id", "fetched_at", "page", F.posexplode(page_rows(F.col("html"))).alias("i", "e"))
+    return exploded.select("page_id", "fetched_at", "page", (F.col("i") + 1).cast("int").alias("pos"), "e.*")
 
 
 def explode_page_rows(pages: DataFrame) -> DataFrame:
     """One row per table row of every page, with its position and carried headers.
 
     Columns: page_id, fetched_at, pos (1-based across all ``tbody``), is_header,
-    text, cells, kind, value (trimmed header text), League, Date_Text.
+    text, cells, kind, value (trimmed header text), League, Date_Text. The
+    latest league header and the latest date header above a row are carried
+    down to it, each on its own, both ``''`` at first. The work grows in
+    proportion to a page's rows.
     """
-    exploded = pages.select(
-        "page_id", "fetched_at", F.posexplode(table_rows(F.col("html"))).alias("i", "e")
-    )
-    return exploded.select(
-        "page_id", "fetched_at", (F.col("i") + 1).cast("int").alias("pos"), "e.*"
-    )
+    kind = header_kind(F.col("is_header"), F.col("text"))
+    value = F.when(F.col("is_header"), utrim(F.col("text")))
+    rows = _page_rows_table(pages).withColumns({"kind": kind, "value": value})
+    above = Window.partitionBy("page").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(wanted: str) -> Column:
+        return F.coalesce(F.last(F.when(F.col("kind") == wanted, F.col("value")), ignorenulls=True).over(above), F.lit(""))
+
+    return rows.select("page_id", "fetched_at", "pos", "is_header", "text", "cells", "kind", "value",
+                       latest("league").alias("League"), latest("date").alias("Date_Text"))
 
 
 def extract_page_rows(pages: DataFrame) -> DataFrame:
     """page_id, pos, is_header, text and cells of every table row of every page."""
-    return explode_page_rows(pages).select("page_id", "pos", "is_header", "text", "cells")
+    return _page_rows_table(pages).select("page_id", "pos", "is_header", "text", "cells")
