@@ -160,9 +160,9 @@ def _distances(table: DataFrame, groups: DataFrame) -> DataFrame:
     row = F.struct(F.col("source_column").alias("column"), "n")
     columns = groups.select("lang", "source", F.col("column").alias("source_column"))
     rows = table.join(columns, ["lang", "source"]).groupBy("lang", "term").agg(F.sort_array(F.collect_list(row)).alias("counts"))
-    # terms with the same counts everywhere become one stretch; stretches are ordered by their counts
+    # terms with the same counts everywhere become one stretch; each task orders its stretches by their counts
     stretches = rows.groupBy("lang", "counts").agg(F.count(F.lit(1)).alias("length"))
-    ordered = stretches.repartitionByRange("lang", "counts").sortWithinPartitions("lang", "counts")
+    ordered = stretches.sortWithinPartitions("lang", "counts")
     parts = ordered.select("lang", "counts", "length").mapInArrow(compare, "lang string, one int, two int, value bigint")
     sums = parts.groupBy("lang", "one", "two").agg(F.sum("value").alias("value"))
 

@@ -111,8 +111,8 @@ def write_store(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2) -
 def find_documents(keys: DataFrame, folder: str) -> DataFrame:
     """Where the documents ``keys`` (doc_id, and copy if ids repeat) lie in the store in ``folder``.
 
-    Columns: doc_id, copy, path, width, at (the document's first id in that
-    file), start (ids of all documents before it) and size. Keys that the
+    Columns: doc_id, copy, payload (the file's number), path, width, at (the
+    document's first id in that file), start (ids of all documents before it) and size. Keys that the
     store does not have are left out but for one in four billion.
     """
     spark = keys.sparkSession
@@ -145,7 +145,7 @@ def find_documents(keys: DataFrame, folder: str) -> DataFrame:
     found = keys.join(indexes.select("share", "path"), "share").groupBy("share").applyInArrow(
         look, f"doc_id {kind}, copy int, payload bigint, at bigint, size bigint")
     return found.join(payloads, "payload").select(
-        "doc_id", "copy", "path", "width", "at", (F.col("before") + F.col("at")).alias("start"), "size")
+        "doc_id", "copy", "payload", "path", "width", "at", (F.col("before") + F.col("at")).alias("start"), "size")
 
 
 def read_documents(places: DataFrame) -> DataFrame:
@@ -185,5 +185,5 @@ def read_documents(places: DataFrame) -> DataFrame:
         if file:
             file.close()
 
-    ordered = places.repartitionByRange("path", "at").sortWithinPartitions("path", "at")
+    ordered = places.repartitionByRange("payload", "at").sortWithinPartitions("payload", "at")
     return ordered.mapInArrow(read, f"doc_id {kind}, copy int, start bigint, size bigint, ids binary")
