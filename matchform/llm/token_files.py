@@ -31,8 +31,8 @@ from matchform.llm.perfect_hash import PerfectHash
 from matchform.llm.words import bounded
 from matchform.sources.checkpoints import write_shared
 
-SLICE_BYTES = 1 << 22
-READ_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
+READ_BYTES = 1 << 21
 _SLOT = np.dtype([("print", "<u4"), ("payload", "<u4"), ("start", "<u8"), ("size", "<u8")])
 
 
