@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.text import utrim
-from matchform.operators import forecasts, names, reports, standings, team_rows
+from matchform.operators import chances, forecasts, names, reports, standings, team_rows
 from matchform.operators.fixtures import extract_fixtures
 from matchform.plans import names as name_jobs
 from matchform.plans import tables as table_jobs
 from matchform.schema import FORM_GAMES, SEASON_GAMES
-from matchform.sources.checkpoints import materialize
-from matchform.sources.tables import read_aliases, read_leagues, read_pages, read_results
+from matchform.sources import feeds
+from matchform.sources.checkpoints import materialize, write_shared
+from matchform.sources.tables import read_aliases, read_feed_files, read_leagues, read_pages, read_results
 
 SAMPLE_TEAM = "Upper Radhurst United"
 SAMPLE_OPPONENT = "South Falton City"
@@ -182,6 +183,18 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return forecasts.forecast_accuracy(pre_match_forecasts(spark, base))
 
 
+def favourite_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Whether backing the favoured side would have paid, per downloaded results file and division."""
+    matches = feeds.load_result_files(read_feed_files(spark, base), also=("OddH", "OddA"))
+    columns = (*feeds.MATCH_COLUMNS, "OddH", "OddA")
+    return forecasts.favourite_returns(write_shared(matches.select("file_path", "line_no", *columns)))
+
+
+def fixture_chances(spark: SparkSession, base: str) -> DataFrame:
+    """The chances of each outcome of every rated fixture, learned from all past matches."""
+    return chances.with_chances(rate_fixtures(spark, base), chances.fit(pre_match_forecasts(spark, base)))
+
+
 def compare_teams(spark: SparkSession, base: str) -> DataFrame:
     return reports.compare_teams(_pairs(spark, base))
 

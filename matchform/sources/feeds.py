@@ -124,16 +124,17 @@ def _data_lines(feeds: DataFrame) -> DataFrame:
     )
 
 
-def load_result_files(feeds: DataFrame) -> DataFrame:
+def load_result_files(feeds: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One typed match row per well-formed data line of each file's latest download.
 
     Columns are matched by header name; absent columns, empty fields and
-    non-integer counts give null; extra columns are dropped.
+    non-integer counts give null. Of other columns those named in ``also`` are
+    kept, as text.
     """
     lines = _data_lines(feeds).filter(F.size("fields") == F.size("columns"))
     f, c = F.col("fields"), F.col("columns")
     out = [F.col("file_path"), F.col("line_no")]
-    for name in MATCH_COLUMNS:
+    for name in (*MATCH_COLUMNS, *also):
         v = _field(f, c, name)
         if name == "Date":
             out.append(parse_day_first(v).alias("Date"))
