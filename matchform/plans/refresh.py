@@ -34,8 +34,9 @@ def process_leagues(
     """
     root = f"{publish.output_root(spark, out_root)}/leagues_{team_rows.window_tag(games)}"
     run = publish.new_run_id()
-    rows = publish.write_table(root, run, "team_results", team_rows.team_results(read_results(spark, base), games))
-    table = publish.write_table(root, run, "league_table", standings.league_table(rows))
+    rows = publish.write_table(
+        root, run, "team_results", team_rows.team_results(read_results(spark, base), games), by_division=True)
+    table = publish.write_table(root, run, "league_table", standings.league_table(rows), by_division=True)
     publish.commit(spark, root, run, ["team_results", "league_table"])
     return table
 
@@ -52,12 +53,12 @@ def refresh_outputs(spark: SparkSession, base: str, out_root: str | None = None)
     root = f"{publish.output_root(spark, out_root)}/dashboard"
     run = publish.new_run_id()
     season_rows = team_rows.team_results(read_results(spark, base), SEASON_GAMES)
-    written = publish.write_table(root, run, "season_results", season_rows)
+    written = publish.write_table(root, run, "season_results", season_rows, by_division=True)
     form_rows = publish.write_table(
-        root, run, "form_results", _latest_of(written, FORM_GAMES, team_rows.window_tag(FORM_GAMES))
+        root, run, "form_results", _latest_of(written, FORM_GAMES, team_rows.window_tag(FORM_GAMES)), by_division=True
     )
-    publish.write_table(root, run, "form_table", standings.league_table(form_rows))
-    publish.write_table(root, run, "season_table", standings.league_table(written))
+    publish.write_table(root, run, "form_table", standings.league_table(form_rows), by_division=True)
+    publish.write_table(root, run, "season_table", standings.league_table(written), by_division=True)
     publish.write_table(
         root, run, "fixtures", fixtures.extract_fixtures(read_pages(spark, base), read_leagues(spark, base))
     )
@@ -112,6 +113,12 @@ def league_tables_of_files(spark: SparkSession, files: DataFrame, out_root: str
     return out
 
 
+def published_standings(spark: SparkSession, div: str, table: str = "form_table", out_root: str | None = None) -> DataFrame:
+    """One division's published table, best team first; only that division's folder is read."""
+    root = f"{publish.output_root(spark, out_root)}/dashboard"
+    return publish.read_league(spark, root, table, div).orderBy("POS")
+
+
 def read_outputs(spark: SparkSession, out_root: str | None = None) -> dict[str, DataFrame]:
     """The five tables of the newest published refresh."""
     root = f"{publish.output_root(spark, out_root)}/dashboard"

@@ -3,14 +3,16 @@
 The form table depends only on each team's latest six distinct team rows, so
 that set is the whole state: a bounded table of at most six rows per team and
 division. Each micro-batch turns its result rows into team rows, merges them
-with the previous state and keeps the latest six per team again. A late row
+with the state of their divisions and keeps the latest six per team again.
+State and table are stored by division, and divisions without a new row are
+neither read nor written. A late row
 for an old match simply fails to enter the latest six; a repeated row merges
 with its copy; no row is dropped for lateness, so after every row has arrived
 the table equals the batch form table over the whole results table.
 
-Each batch writes its new state and the rated table it implies as one
-published run named after the batch id, from the state of the previous
-committed batch. Spark re-runs an unfinished batch with the same id after a
+Each batch writes the new state of its divisions and the rated tables they
+imply as one published run named after the batch id, from the state of the
+previous committed batch. Spark re-runs an unfinished batch with the same id after a
 restart, which builds the same tables again from the same inputs in a fresh
 run folder, so a restart neither loses nor double-counts rows.
 """
@@ -47,16 +49,25 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
     prefix = _batch_prefix(batch_id)
     run = f"{prefix}-{uuid.uuid4().hex[:12]}"
     rows = team_rows.team_rows(batch).select(*TEAM_ROW_COLUMNS)
-    previous = publish.latest_run(spark, root, before=prefix)
+    previous = publish.latest_entry(spark, root, before=prefix)
     if previous is None and batch_id > 0:
         raise RuntimeError(f"no published state of the batches before {batch_id} under {root}")
-    if previous is not None:
-        rows = rows.unionByName(publish.read_run_table(spark, root, previous, STATE))
-    state = team_rows.latest_rows(rows, games).select(*TEAM_ROW_COLUMNS)
-    written = publish.write_table(root, run, STATE, state)
+    held = previous.divisions if previous else {}
+    touched = _folders(batch)
+    state = publish.read_divisions(spark, root, STATE, {d: held[d] for d in touched if d in held})
+    if state is not None:
+        rows = rows.unionByName(state)
+    latest = team_rows.latest_rows(rows, games).select(*TEAM_ROW_COLUMNS)
+    written = publish.write_table(root, run, STATE, latest, by_division=True)
     tagged = written.withColumn("Table_Games", F.lit(team_rows.window_tag(games)))
-    publish.write_table(root, run, TABLE, standings.league_table(tagged))
-    publish.commit(spark, root, run, [STATE, TABLE])
+    publish.write_table(root, run, TABLE, standings.league_table(tagged), by_division=True)
+    publish.commit(spark, root, run, [STATE, TABLE], {**held, **dict.fromkeys(touched, run)})
+
+
+def _folders(batch: DataFrame) -> list[str]:
+    """The folders of the divisions that have rows in ``batch``: one short name a division."""
+    found = batch.select("Div").distinct().select(publish.division_folder(F.col("Div")))
+    return [folder for (folder,) in found.collect()]
 
 
 def start(
@@ -98,7 +109,7 @@ def refresh_from_files(spark: SparkSession, source: str, games: int = FORM_GAMES
     that arrived since, and a call after a stop resumes where it stopped.
     """
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    base = f"{checkpoint_root(spark)}/matchform_form_stream/{key}"
+    base = f"{checkpoint_root(spark)}/matchform_division_stream/{key}"
     stored = spark.read.parquet(source)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 64)
     # by default the source skips files a week older than the newest it has seen
