@@ -67,6 +67,7 @@ class Index(NamedTuple):
     owner: np.ndarray  # the item of each passage
     items: list[Item]
     runs: dict[int, Runs]  # by number of words
+    min_overlap: float
 
 
 def _words(texts: pa.Array) -> Words:
@@ -154,20 +155,45 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(size > 0, size, 1)
 
 
-def _runs(items: list[Item]) -> dict[int, Runs]:
-    """The first words of each item's parts, of which a copy with ``changes`` changed words keeps one."""
-    found: dict[int, list[tuple[int, int]]] = {}
+def _rarest_places(cost: np.ndarray, width: int, parts: int) -> np.ndarray:
+    """Starts of ``parts`` runs of ``width`` words that do not overlap and cost least in total.
+
+    ``cost`` has a row for each item and a column for each place where a run may start.
+    """
+    rows, ends = np.arange(len(cost)), np.arange(cost.shape[1] + width)
+    total, last = np.zeros((len(cost), len(ends))), []
+    for _ in range(parts):  # the cheapest runs among the first words of an item, one run more each time
+        ending = np.full_like(total, np.inf)
+        ending[:, width:] = total[:, :-width] + cost
+        total = np.minimum.accumulate(ending, axis=1)
+        last.append(np.maximum.accumulate(np.where(ending == total, ends, 0), axis=1))
+    starts, end = np.empty((len(cost), parts), int), np.full(len(cost), ends[-1])
+    for part in reversed(range(parts)):
+        end = starts[:, part] = last[part][rows, end] - width
+    return starts
+
+
+def _runs(items: list[Item], weights: np.ndarray) -> dict[int, Runs]:
+    """Runs of words of each item that do not overlap, one more than a copy may change, so that it keeps one.
+
+    Of all such runs those with the rarest words are taken.
+    """
+    alike: dict[tuple[int, int], list[int]] = {}
     for k, item in enumerate(items):
-        parts = item.changes + 1
-        width = min(RUN_WORDS, len(item.words) // parts)
-        found.setdefault(width, []).extend((k, len(item.words) * part // parts) for part in range(parts))
-    words = np.array([w for item in items for w in item.words], np.uint64)
-    begins = np.cumsum([0, *(len(item.words) for item in items)])
+        alike.setdefault((len(item.words), item.changes + 1), []).append(k)
+    found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+    for (size, parts), owners in alike.items():
+        width = min(RUN_WORDS, size // parts)
+        for some in np.array_split(np.array(owners), 1 + len(owners) * size * parts // 4_000_000):
+            words = np.array([items[k].words for k in some], np.uint64).reshape(-1, size)
+            rarity = np.pad(np.cumsum(weights[_terms(words)], axis=1), ((0, 0), (1, 0)))
+            starts = _rarest_places(np.exp(rarity[:, :-width] - rarity[:, width:]), width, parts)
+            first = (starts + np.arange(len(some))[:, None] * size).ravel()
+            found.setdefault(width, []).append(
+                (span_hashes(words.ravel(), first, first + width), np.repeat(some, parts), starts.ravel()))
     out = {}
     for width, places in found.items():
-        owner, offset = np.array(places).T
-        first = begins[owner] + offset
-        hashes = span_hashes(words, first, first + width)
+        hashes, owner, offset = (np.concatenate(column) for column in zip(*places))
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << RUN_BITS, bool)
         seen[hashes >> np.uint64(64 - RUN_BITS)] = True
@@ -193,7 +219,7 @@ def _index(rows: pa.Table, terms: np.ndarray, directions: np.ndarray, weights: n
             passages.append(vectors[known[known >= 0]].sum(axis=0))
             owner.append(len(items) - 1)
     latent = np.array(passages, np.float32).reshape(-1, RANK)
-    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items, _runs(items))
+    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items, _runs(items, weights), min_overlap)
 
 
 def common_subsequence(x: list[int], y: list[int]) -> int:
@@ -236,8 +262,25 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterato
             yield text[window], (window - first_step[text[window]]) * STEP, passage
 
 
+def _enough_words(hashes: np.ndarray, bounds: np.ndarray, places: np.ndarray, index: Index) -> np.ndarray:
+    """Those of ``places`` (text, item, first word) whose surroundings have enough of the item's words in any order."""
+    sizes = np.array([len(item.words) for item in index.items])[places[1]]
+    keep = np.zeros(len(sizes), bool)
+    for size in np.unique(sizes).tolist():
+        same = np.flatnonzero(sizes == size)
+        for some in np.array_split(same, 1 + len(same) * size // 1_000_000):
+            text, owner, at = places[:, some]
+            unique, back = np.unique(owner, return_inverse=True)
+            wanted = np.array([index.items[k].words for k in unique.tolist()], np.uint64).reshape(-1, size).T[:, back]
+            margin, missing = index.items[owner[0]].changes, np.ones(wanted.shape, bool)
+            for k in range(-margin, size + margin):
+                missing &= wanted != hashes[np.clip(bounds[text] + at + k, bounds[text], bounds[text + 1] - 1)]
+            keep[some] = (size - missing.sum(axis=0)) / size >= index.min_overlap
+    return places[:, keep]
+
+
 def _shared_runs(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterator[tuple[int, int, int]]:
-    """Text, item and the word where the item would begin, for every place that has a run of an item."""
+    """Text, item and the word where the item would begin, for every place that has a run and enough words of an item."""
     for width, runs in index.runs.items():
         windows = window_hashes(hashes, width)
         at = np.flatnonzero(runs.seen[windows >> np.uint64(64 - RUN_BITS)])
@@ -245,10 +288,14 @@ def _shared_runs(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterat
         inside = at + width <= bounds[text + 1]
         at, text = at[inside], text[inside]
         first, last = (np.searchsorted(runs.hashes, windows[at], side) for side in ("left", "right"))
-        n = last - first
-        run = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        places = np.stack([np.repeat(text, n), runs.owner[run], np.repeat(at - bounds[text], n) - runs.offset[run]])
-        yield from np.unique(places, axis=1).T.tolist()
+        hit = np.flatnonzero(last > first)
+        # a common run may belong to many items, so places are spelt out for some hits at a time
+        upto = np.cumsum((last - first)[hit])
+        for some in np.split(hit, np.unique(np.searchsorted(upto, np.arange(1_000_000, upto[-1], 1_000_000)))) if len(hit) else ():
+            n = (last - first)[some]
+            run = np.repeat(first[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            places = np.stack([np.repeat(text[some], n), runs.owner[run], np.repeat((at - bounds[text])[some], n) - runs.offset[run]])
+            yield from np.unique(_enough_words(hashes, bounds, places, index), axis=1).T.tolist()
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, min_overlap: float = 0.75) -> DataFrame:

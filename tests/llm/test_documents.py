@@ -131,6 +131,29 @@ def test_short_and_changed_items_are_all_found(spark, docs, texts):
     assert {i for i, _ in items} <= {r.item_id for r in found if r.doc_id == r.item_id // 100}
 
 
+def test_items_of_everyday_words_against_brute_force(spark):
+    """Made-up texts of few different words: copies with changed words are found, and nothing that is not there."""
+    rng = random.Random(8)
+    words = ["the", "of", "and", "to", "in"] * 6 + [f"w{k}" for k in range(60)]
+    texts = {k: rng.choices(words, k=rng.randrange(0, 70)) for k in range(60)}
+    items = {k: rng.choices(words, k=rng.choice((1, 3, 8, 8, 8, 13))) for k in range(150)}
+    for k in range(150, 200):
+        source = texts[k - 150]
+        items[k] = [w if rng.random() > 0.15 else "changed" for w in source[5:13]]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id bigint, text string")
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, table).collect()}
+    certain, possible = set(), set()
+    for d, text in texts.items():
+        for i, item in ((i, item) for i, item in items.items() if item):
+            places = range(len(text) - len(item) + 1)
+            if any(4 * sum(a == b for a, b in zip(item, text[p:])) >= 3 * len(item) for p in places):
+                certain.add((d, i))
+            if 4 * decontaminate.common_subsequence(item, text) >= 3 * len(item):
+                possible.add((d, i))
+    assert len(certain) > 100 and certain <= got <= possible
+
+
 def test_text_statistics_and_outliers(spark, docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for k, text in texts.items():
