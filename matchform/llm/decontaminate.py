@@ -37,6 +37,7 @@ MIN_PART = 0.5  # of a benchmark passage's latent length that a window must reac
 BLOCK_ITEMS = 20_000  # benchmark items that are broadcast at a time
 RUN_WORDS = 8  # of a part that are looked up at most
 RUN_BITS = 20
+FEW_PLACES = 100
 
 
 class Item(NamedTuple):
@@ -66,6 +67,7 @@ class Index(NamedTuple):
     lengths: np.ndarray  # their lengths before
     owner: np.ndarray  # the item of each passage
     items: list[Item]
+    sizes: np.ndarray  # of the items in words
     runs: dict[int, Runs]  # by number of words
     min_overlap: float
 
@@ -219,7 +221,8 @@ def _index(rows: pa.Table, terms: np.ndarray, directions: np.ndarray, weights: n
             passages.append(vectors[known[known >= 0]].sum(axis=0))
             owner.append(len(items) - 1)
     latent = np.array(passages, np.float32).reshape(-1, RANK)
-    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items, _runs(items, weights), min_overlap)
+    return Index(row, vectors, _unit(latent), np.linalg.norm(latent, axis=1), np.array(owner, int), items,
+                 np.array([len(item.words) for item in items], int), _runs(items, weights), min_overlap)
 
 
 def common_subsequence(x: list[int], y: list[int]) -> int:
@@ -263,10 +266,13 @@ def _candidates(hashes: np.ndarray, bounds: np.ndarray, index: Index) -> Iterato
 
 
 def _enough_words(hashes: np.ndarray, bounds: np.ndarray, places: np.ndarray, index: Index) -> np.ndarray:
-    """Those of ``places`` (text, item, first word) whose surroundings have enough of the item's words in any order."""
-    sizes = np.array([len(item.words) for item in index.items])[places[1]]
-    keep = np.zeros(len(sizes), bool)
-    for size in np.unique(sizes).tolist():
+    """``places`` (text, item, first word) without those whose surroundings lack too many of the item's words.
+
+    Where items of one length have few places, these are left to the exact comparison.
+    """
+    sizes = index.sizes[places[1]]
+    keep = np.bincount(sizes)[sizes] < FEW_PLACES
+    for size in np.unique(sizes[~keep]).tolist():
         same = np.flatnonzero(sizes == size)
         for some in np.array_split(same, 1 + len(same) * size // 1_000_000):
             text, owner, at = places[:, some]
