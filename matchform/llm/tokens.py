@@ -4,8 +4,9 @@ Many tokenizers never form a token across white space. For those (found by
 comparing a probe text with its words) each distinct word is encoded once and
 its ids are kept, which gives the same ids as encoding whole texts, several
 times faster. If it also ignores case and splits marks from the end of a word,
-words that differ only in those are encoded once. Any other tokenizer encodes
-whole texts.
+words that differ only in those are encoded once. Words are looked up by 64-bit
+hashes, so that a worker can keep very many. Any other tokenizer encodes whole
+texts.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from matchform.llm.words import flat_bytes, span_hashes
+
 _MARKS = ".,;:!?%&*$#)"
 _PROBE = ["Don't", "2nd,", "x", "(A)", "É", "--", "'s", "s'", "a.b", "#1!", "…", "ß"]
-MAX_WORDS = 200_000  # about 40 MB
+MAX_WORDS = 1_200_000  # about 40 MB
 
 
 class TextEncoder:
@@ -70,23 +73,38 @@ class TextEncoder:
         return pc.ascii_split_whitespace(texts)
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.pool, self.first = array("I"), array("q", [0])
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """A code for each word; word c has ids pool[first[c]:first[c + 1]]."""
-        if len(self.codes) + len(words) > MAX_WORDS:
+        # sorted hashes of the known words, and the code of each
+        self.hashes, self.codes = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.pool, self.first = array("I"), array("I", [0])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """A code for each of the distinct ``words``; word c has ids pool[first[c]:first[c + 1]]."""
+        data, bounds = flat_bytes(words)
+        hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), bounds[:-1], bounds[1:])
+        if len(self.hashes) + len(words) > MAX_WORDS:
             self._forget()
-        new = [w for w in words if w not in self.codes]
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(words), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        codes = np.zeros(len(words), np.int64)
+        codes[known] = self.codes[at[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            codes[new] = len(self.hashes) + np.arange(len(new))
+            self._encode_new(words.take(pa.array(new)).to_pylist())
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.codes = np.insert(self.codes, at[new], codes[new].astype(np.uint32))
+        return codes
+
+    def _encode_new(self, words: list[str]) -> None:
         # plain lower-case words need none of the steps before the model
-        plain = [w for w in new if self.by_model and w.isascii() and w.isalpha() and w.islower()]
-        rest = list(set(new).difference(plain))
-        found = [(w, [t.id for t in self.model.tokenize(w)]) for w in plain]
-        for word, ids in (*found, *zip(rest, self._ids(rest))):
-            self.codes[word] = len(self.codes)
-            self.pool.extend(ids)
+        plain = [self.by_model and w.isascii() and w.isalpha() and w.islower() for w in words]
+        rest = iter(self._ids([w for w, p in zip(words, plain) if not p]))
+        for word, p in zip(words, plain):
+            self.pool.extend([t.id for t in self.model.tokenize(word)] if p else next(rest))
             self.first.append(len(self.pool))
-        return np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the position where each text begins."""
@@ -98,9 +116,9 @@ class TextEncoder:
             return ids, np.concatenate([[0], np.cumsum(sizes)])
         split = self._units(texts)
         words = split.flatten().dictionary_encode()
-        codes = self._learn(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        first = np.frombuffer(self.first, np.int64)
-        begin, sizes = first[codes], first[codes + 1] - first[codes]
+        codes = self._learn(words.dictionary)[words.indices.to_numpy()]
+        first = np.frombuffer(self.first, np.uint32)
+        begin, sizes = first[codes].astype(np.int64), (first[codes + 1] - first[codes]).astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(begin - ends[:-1], sizes) + np.arange(ends[-1])
         ids = np.frombuffer(self.pool, np.uint32)[at] if len(self.pool) else np.zeros(0, np.uint32)

@@ -8,12 +8,14 @@ import re
 import uuid
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matchform.llm import (
     decontaminate, jaccard_join, language_id, packing, quality, substring_dedup, token_counts,
 )
+from matchform.llm.tokens import TextEncoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, codes string, n bigint, node bigint"
@@ -234,3 +236,14 @@ def test_empty_tables(spark, docs, tokenizer, scratch):
         decontaminate.find_items(none, items), decontaminate.find_items(docs, items.filter("false")),
     ):
         assert result.count() == 0
+
+
+def test_words_are_encoded_once(tokenizer):
+    # made-up words, each of them different
+    texts = pa.array([" ".join(f"w{n}x" for n in range(k, k + 120_000)) for k in (0, 120_000)])
+    encoder = TextEncoder(tokenizer)
+    ids, _ = encoder.encode(texts)
+    known = len(encoder.pool)
+    again, _ = encoder.encode(texts[:1])
+    assert len(encoder.pool) == known
+    assert again.tolist() == ids[: len(again)].tolist() == encoder.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
