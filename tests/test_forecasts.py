@@ -44,6 +44,17 @@ def test_forecasts_equal_tables_of_earlier_matches(spark):
         assert {r.match_id: (r.Home_Rank, r.Away_Rank, r.Predicted_Corners) for r in rows} == expected
 
 
+def test_forecasts_do_not_depend_on_parts(spark, monkeypatch):
+    results = read_results(spark, data_dir("sf0.001"))
+    whole = forecasts.pre_match_forecasts(results).collect()
+    monkeypatch.setattr(forecasts, "PART_ROWS", 100)
+    parts = forecasts._parts(results.select("Div", team_rows.match_date(results).alias("Date")).dropna(), ("Div",))
+    assert parts.agg(F.max(F.size("parts"))).first()[0] > 5
+    # repeated rows change nothing
+    cut = forecasts.pre_match_forecasts(results.union(results)).collect()
+    assert sorted(cut, key=lambda r: r.match_id) == sorted(whole, key=lambda r: r.match_id)
+
+
 def test_accuracy(spark):
     rows = [("Z1", "2425", side, won, 2.5, goals, 1.0, None, 1.0, 1, 1.0, 4)
             for side, won, goals in (("Home", "H", 2), ("Away", "H", 4), (None, "D", None), ("Home", None, 3))]
