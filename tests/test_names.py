@@ -120,3 +120,10 @@ def test_missing_and_resolve(spark):
     sug = {r.name: (r.suggestion, r.score) for r in names.suggest_aliases(
         names.missing_aliases(fixture_names, table_names, aliases), table_names).collect()}
     assert sug["Cedar"] == ("Cedar", 100) and sug["Birc"][0] == "Birch"
+
+
+def test_alias_scores_search_only_what_is_not_shared(spark):
+    rows = [("Upper Calwick Utd", "Upper Calwick United"), ("Łowwell City", "Lowwell City"), ("", "Éé"), ("B A", "a b"), ("Kings Town FC", "Kings Town")]
+    scores = names.alias_scores(spark.createDataFrame(rows, "Alias string, Team string"))
+    assert {(r.Alias, r.Team): r.score for r in scores.collect()} == {(a, b): brute_score(a, b) for a, b in rows}
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("levenshtein(") == 1
