@@ -122,6 +122,21 @@ def test_missing_and_resolve(spark):
     assert sug["Cedar"] == ("Cedar", 100) and sug["Birc"][0] == "Birch"
 
 
+def test_few_candidates_are_looked_up(spark):
+    """A name with a lost letter is compared with few of many invented teams that share parts of their names."""
+    heads = ["Ulver", "Garche", "Brom", "Zel", "Quen", "Oak", "Wex", "Thorn", "Marl", "Fal", "Elder", "Carn", "Jor", "Nor", "Pel", "Rad"]
+    tails = ["comb", "ster", "bury", "haven", "dorf", "cliffe", "hurst", "by", "gate", "ton", "lund", "well", "moor", "ring", "ham", "wick"]
+    teams = spark.createDataFrame([(f"Royal {h}{t} Town",) for h in heads for t in tails], "cand string")
+    c = names._name_parts(teams, "cand", "c")
+    n = names._name_parts(teams.selectExpr("substring(cand, 1, length(cand) - 1) n"), "n", "n").withColumn("floor", F.lit(97))
+    known = c.select(F.explode("c_grams").alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    twos = c.select("cand", F.array_sort("c_grams").alias("grams")).select("cand", F.explode(names._twos("grams")).alias("two"))
+    needed = names._needed_trigrams(F.col("floor"), F.col("n_len"), F.size("n_tokens"))
+    pairs = names._index_pairs(n, known, twos, needed).union(names._token_pairs(n, c)).distinct()
+    assert pairs.filter("startswith(cand, n)").count() == 256
+    assert pairs.count() < 256 * 30
+
+
 def test_alias_scores_search_only_what_is_not_shared(spark):
     rows = [("Upper Calwick Utd", "Upper Calwick United"), ("Łowwell City", "Lowwell City"), ("", "Éé"), ("B A", "a b"), ("Kings Town FC", "Kings Town")]
     scores = names.alias_scores(spark.createDataFrame(rows, "Alias string, Team string"))
