@@ -76,3 +76,10 @@ X1,31/04/2024,15:00,Alder,Birch,,,-,,,,,,,,,,,,,,,
     assert {r.Date for r in rows if r.match_id == 3} == {None}
     table = {r.Team: r for r in standings.league_table(team_rows.team_results(results_from_csv(spark, text), 6)).collect()}
     assert table["Alder"].P == 3 and table["Alder"].SH == 4 and table["Alder"].W == 0
+
+
+def test_copies_meet_before_they_are_sorted(spark):
+    """No task sorts its part of the input, which may be large, before the shuffle."""
+    plan = team_rows.distinct_matches(results_from_csv(spark, WORKED))._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning(match_id", 1)
+    assert "Aggregate" in after and "Sort" not in before
