@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.text import utrim
-from matchform.operators.standings import position_column
 from matchform.operators.team_rows import distinct_matches, match_date, team_rows
 
 
@@ -15,23 +17,39 @@ def position_history(results: DataFrame) -> DataFrame:
 
     The position is taken among all teams that have played by that day, also
     those without a match on it. Matches without a valid date count nowhere.
-    A team's totals hold from one of its match days until the next, so they are
-    laid out over the season's match days in between; the ranking is a window
-    over the few teams of one division on one day.
+    All steps after the first work on whole seasons, so the rows are brought
+    together by season once.
     """
     season = ["Div", "Season"]
     rows = team_rows(distinct_matches(results), carry=("Season",)).dropna(subset=[*season, "Team", "Date"])
+    rows = rows.select(*season, "Team", "Date", "Points", "GoalDifference", "Goals").repartition(*season)
     daily = rows.groupBy(*season, "Team", "Date").agg(
         F.count(F.lit(1)).alias("p"), F.sum("Points").alias("pts"), F.sum("GoalDifference").alias("gd"), F.sum("Goals").alias("f"))
     team = Window.partitionBy(*season, "Team").orderBy("Date")
     totals = daily.select(
-        *season, "Team", "Date", F.lead("Date").over(team).alias("next"),
-        *(F.coalesce(F.sum(c).over(team), F.lit(0)).cast("bigint").alias(c.upper()) for c in ("p", "pts", "gd", "f")))
-    days = daily.groupBy(*season).agg(F.collect_set("Date").alias("days"))
-    held = F.filter("days", lambda day: (day >= F.col("Date")) & (F.col("next").isNull() | (day < F.col("next"))))
-    laid_out = totals.join(days, season).withColumn("day", F.explode(held))
-    ranked = laid_out.withColumn("POS", position_column((*season, "day")))
-    return ranked.filter(F.col("day") == F.col("Date")).select(*season, "Team", "Date", "P", "PTS", "GD", "F", "POS")
+        *season, "Team", "Date", *(F.coalesce(F.sum(c).over(team), F.lit(0)).cast("bigint").alias(c.upper()) for c in ("p", "pts", "gd", "f")))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in totals.schema)
+    return totals.groupBy(*season).applyInArrow(_with_positions, fields + ", POS int")
+
+
+def _with_positions(totals: pa.Table) -> pa.Table:
+    """One season's totals per team and match day with ``POS``, in the order of ``standings.position_column``.
+
+    A team's totals hold from one of its match days until the next.
+    """
+    order = pc.sort_indices(totals, sort_keys=[(c, "descending") for c in ("PTS", "GD", "F", "Team", "P")]).to_numpy()
+    rows = len(order)
+    place = np.empty(rows, np.int64)
+    place[order] = np.arange(rows)
+    days, day = np.unique(totals["Date"].cast(pa.int32()).to_numpy(), return_inverse=True)
+    names = totals["Team"].combine_chunks().dictionary_encode()
+    team, teams = names.indices.to_numpy(), len(names.dictionary)
+    held = np.full((len(days), teams), rows)  # after all others until the first match
+    held[day, team] = place
+    latest = np.maximum.accumulate(np.where(held < rows, np.arange(len(days))[:, None], 0), axis=0)
+    held = np.sort(held[latest, np.arange(teams)], axis=1) + np.arange(len(days))[:, None] * (rows + 1)
+    position = np.searchsorted(held.ravel(), place + day * (rows + 1)) - day * teams + 1
+    return totals.append_column("POS", pa.array(position, pa.int32()))
 
 
 def suspect_matches(results: DataFrame) -> DataFrame:

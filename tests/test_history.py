@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from conftest import results_from_csv
 from pyspark.sql import functions as F
@@ -37,3 +38,25 @@ def test_suspect_matches(spark):
         (4, "double"), (5, "conflict"), (5, "double"), (6, "date"), (6, "goals"), (6, "result")]
     assert {(r.Home_Team, r.Date) for r in rows if r.match_id < 6} == {("Alder", dt.date(2024, 8, 15))}
     assert history.suspect_matches(results.filter(F.col("match_id") < 4)).count() == 0
+
+
+def _moves(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_position_history_moves_rows_twice(spark):
+    """Once to drop copies and once to bring each season together."""
+    assert _moves(history.position_history(results_from_csv(spark, RESULTS))) == 2
+
+
+def test_positions_against_counting_better_teams(spark):
+    """Random invented seasons; on each match day a team is as many places down as teams stand better."""
+    rng = random.Random(5)
+    lines = [f"Z{rng.randint(1, 2)},{rng.randint(1, 28):02}/0{rng.randint(1, 3)}/2024,,{home},{away},{f},{a},{'H' if f > a else 'A' if f < a else 'D'},,,"
+             for home, away, f, a in ((*rng.sample("ABCDEFGÉŁ", 2), rng.randint(0, 2), rng.randint(0, 2)) for _ in range(80))]
+    got = history.position_history(results_from_csv(spark, "\n".join(line + EMPTY for line in lines))).collect()
+    for r in got:
+        latest = {}
+        for other in sorted((o for o in got if o.Div == r.Div and o.Date <= r.Date), key=lambda o: o.Date):
+            latest[other.Team] = (other.PTS, other.GD, other.F, other.Team, other.P)
+        assert r.POS == 1 + sum(state > latest[r.Team] for state in latest.values())
