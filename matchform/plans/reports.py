@@ -90,9 +90,9 @@ def report_rounding(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, base: str, named: DataFrame | None = None) -> DataFrame:
-    """Rated fixture pairs, written once: both sides read the same named table."""
+    """Rated fixture pairs; both sides read the same written named table."""
     named = named if named is not None else _shared_named(spark, base)
-    return materialize(reports.fixture_pairs(name_jobs.resolve_aliases(spark, base), named))
+    return reports.fixture_pairs(name_jobs.resolve_aliases(spark, base), named)
 
 
 def rate_fixtures(spark: SparkSession, base: str) -> DataFrame:
