@@ -25,6 +25,8 @@ from matchform.schema import (
 )
 
 NAMED_TABLE_COLUMNS = [*LEAGUE_TABLE_COLUMNS, "League"]
+# what comparisons and predictions read of a team's table row
+_METRICS = sorted({*COMPARISON_METRICS, *[rate for _, own, against in PREDICTIONS for rate in (own, against)]})
 SORT_CHOICES = ("Match_Date", "Rank_Diff", "Home_Rank", "Away_Rank")
 
 
@@ -116,17 +118,17 @@ def report_rounding(named: DataFrame) -> DataFrame:
 
 
 def _side(named: DataFrame, prefix: str, alias: str) -> DataFrame:
-    """Named-table rows renamed for one side of a fixture, with division size."""
+    """What fixtures need of the named table, renamed for one side, with division size."""
     sized = named.withColumn("n_teams", F.count(F.lit(1)).over(Window.partitionBy("Div")))
     return sized.select(
         F.col("League").alias("League"),
         F.col("Team").alias(prefix + "_Canonical"),
-        F.struct(*[F.col(c) for c in sized.columns]).alias(alias),
+        F.struct("Rating", "n_teams", *_METRICS).alias(alias),
     )
 
 
 def fixture_pairs(resolved: DataFrame, named: DataFrame) -> DataFrame:
-    """Resolved fixtures with both teams' named-table rows as structs ``h``, ``a``.
+    """Resolved fixtures with both teams' size of division, rating and metrics as structs ``h``, ``a``.
 
     Fixtures lacking either team in their league's table are dropped. The
     table has one row per team, so Spark broadcasts it when its measured size
@@ -306,22 +308,23 @@ def match_preview(pairs: DataFrame, named: DataFrame, team_rows: DataFrame) -> D
 
     Standings of its league with both teams flagged, both teams' recent
     results, the thirteen-metric comparison and the tips, as arrays ordered
-    for display. The standings are gathered once per league and the results
-    once per team, then joined to the fixtures; each array is bounded by a
-    league's size, the recent-results limit or the metric count.
+    for display. The standings and the results of all teams in them are gathered
+    once per league, and the fixtures are joined to them while they are still
+    narrow: no array travels with a fixture. Each array is bounded by a league's
+    size, the recent-results limit or the metric count.
     """
     rows = F.struct(F.col("POS").alias("team_pos"), "Team", "PTS", "Rating")
-    tables = named.groupBy("League").agg(F.array_sort(F.collect_list(rows)).alias("table"))
-    recent = _recent_arrays(team_rows, "ordinal")
-    fixtures = pairs.select(*rated_columns(), comparison_array().alias("comparison"))
+    recent = F.collect_list(F.when(F.col("recent").isNotNull(), F.struct("Team", "recent")))
+    leagues = named.join(_recent_arrays(team_rows, "ordinal"), "Team", "left").groupBy("League").agg(
+        F.array_sort(F.collect_list(rows)).alias("table"), F.map_from_entries(F.array_distinct(recent)).alias("results"))
+    fixtures = pairs.select(*rated_columns(), "h", "a")
     standings = F.transform("table", lambda row: row.withField(
         "Selected", (row["Team"] == F.col("Home_Team")) | (row["Team"] == F.col("Away_Team"))))
     return (
-        fixtures.join(tables, "League")
-        .join(recent.toDF("Home_Team", "home_recent"), "Home_Team", "left")
-        .join(recent.toDF("Away_Team", "away_recent"), "Away_Team", "left")
+        fixtures.join(leagues, "League")
         .select("page_id", "pos", "League", "Match_Date", "Kick_Off", "Home_Team", "Away_Team", *tip_columns(),
-                standings.alias("standings"), "home_recent", "away_recent", "comparison")
+                standings.alias("standings"), F.col("results")[F.col("Home_Team")].alias("home_recent"),
+                F.col("results")[F.col("Away_Team")].alias("away_recent"), comparison_array().alias("comparison"))
     )
 
 
@@ -338,9 +341,6 @@ def _panel(table: DataFrame, home: str, away: str, name: str) -> DataFrame:
     return table.groupBy("Div").agg(F.transform(ordered, lambda x: x["row"]).alias(name), *sides)
 
 
-_METRICS = sorted({*COMPARISON_METRICS, *[rate for _, own, against in PREDICTIONS for rate in (own, against)]})
-
-
 def fixture_preview(form: DataFrame, season: DataFrame, team_rows: DataFrame, home: str, away: str) -> DataFrame:
     """The preview of one pairing, per division whose form table holds both teams.
 

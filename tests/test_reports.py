@@ -82,3 +82,13 @@ def test_publish_keeps_whole_runs(spark, scratch):
     publish.write_table(root, "99999999T999999-unfinished", "t", spark.range(10))
     assert publish.latest_run(spark, root) == first
     assert publish.read_published(spark, root, "t").count() == 3
+
+
+def test_previews_join_fixtures_before_they_hold_arrays(spark):
+    """Fixtures meet the standings and results of their league in one join, and carry no array into it."""
+    pairs = plans._pairs(spark, data_dir("sf0.001"))
+    assert "Div" not in pairs.schema["h"].dataType.names
+    named = plans._shared_named(spark, data_dir("sf0.001"))
+    rows = plans._form_rows(spark, data_dir("sf0.001")).localCheckpoint()
+    plan = reports.match_preview(pairs.localCheckpoint(), named, rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
