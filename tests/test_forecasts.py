@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,14 @@ def test_league_tables_from_files(spark, scratch):
         ("50", "Ash"): ("a.csv", 1, 7, 7, 22, 0, 21), ("50", "Elm"): ("a.csv", 2, 8, 1, 1, 22, 3),
         ("6", "Ash"): ("a.csv", 1, 6, 6, 21, 0, 18), ("6", "Elm"): ("a.csv", 2, 6, 1, 1, 20, 3),
     }
+
+
+def _dealt_out(df):
+    """The keys by which large tables are brought together, without column numbers."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"hashpartitioning\(([^)]*), \d+\)", re.sub(r"#\d+L?", "", plan))
+
+
+def test_forecasts_deal_out_matches_by_division_alone(spark):
+    keys = _dealt_out(forecasts.pre_match_forecasts(_matches(spark)))
+    assert "Div" in keys and not any("Team" in k or "part" in k.split(", ") for k in keys)
