@@ -160,3 +160,9 @@ def _dealt_out(df):
 def test_forecasts_deal_out_matches_by_division_alone(spark):
     keys = _dealt_out(forecasts.pre_match_forecasts(_matches(spark)))
     assert "Div" in keys and not any("Team" in k or "part" in k.split(", ") for k in keys)
+
+
+def test_meetings_deal_out_matches_once(spark):
+    rated = spark.createDataFrame([(1, 1, "Ash", "Elm")], "page_id bigint, pos int, Home_Team string, Away_Team string")
+    keys = _dealt_out(forecasts.head_to_head(rated, _matches(spark)))
+    assert keys and set(keys) == {"First, Second"}
